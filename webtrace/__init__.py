@@ -11,6 +11,14 @@ The package is organised by role:
 * ``webtrace.streaming``  - Structured Streaming versions of the stateless and stateful jobs
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __all__ = ["__version__"]
 
 __version__ = "0.1.0"
+
+# The few pandas UDFs are defined in this package; ship their code with the task instead of
+# requiring the package to be installed on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

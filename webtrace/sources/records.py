@@ -83,7 +83,7 @@ def coerce_ts(v: Column) -> Column:
     text_int = (kind == "STRING") & text.rlike(_INTEGRAL_TEXT)
     return (F.when(kind.isin(*_INT_TYPES), _get(v, "$", "bigint"))
             .when(integral_number, F.floor(as_double).cast("bigint"))
-            .when(text_int, F.try_cast(F.regexp_extract(text, r"^([+-]?[0-9]+)", 1), "bigint"))
+            .when(text_int, F.regexp_extract(text, r"^([+-]?[0-9]+)", 1).try_cast("bigint"))
             .when(kind == "BOOLEAN", F.when(_get(v, "$", "boolean"), F.lit(1)).otherwise(F.lit(0)).cast("bigint")))
 
 

@@ -1,0 +1,12 @@
+"""Structured Streaming versions of the jobs.
+
+The stateless operators (validation, filters, formatting) are the same functions as in batch. Each
+stream here runs with ``trigger(availableNow=True)`` when called as a job: it processes everything
+that has arrived, checkpoints its progress, and stops; calling it again with the same checkpoint
+resumes where it stopped. Sinks write one folder per micro-batch id, so a replayed batch
+overwrites its own output instead of duplicating it (exactly-once results).
+"""
+
+from webtrace.streaming.jobs import stream_noop_filter, stream_records, stream_stats, stream_traces
+
+__all__ = ["stream_noop_filter", "stream_records", "stream_stats", "stream_traces"]
