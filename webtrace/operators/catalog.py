@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from webtrace.functions.urls import to_s3a
 from webtrace.operators.ordering import ordered_scan
-from webtrace.sources.artifacts import session_of, step_of
+from webtrace.sources.artifacts import file_name, session_of, step_of
 
 
 def requested_keys(steps: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def missing_screenshots(steps: DataFrame, files: DataFrame) -> DataFrame:
     stored screenshots no step refers to ('stored_unreferenced')."""
     recorded = (steps.select(to_s3a(F.col("screenshot_webp_path")).alias("key"))
                 .where(F.col("key").isNotNull() & (F.col("key") != "")).distinct())
-    name = F.regexp_extract(F.col("path"), r"([^/]*)$", 1)
+    name = file_name(F.col("path"))
     stored = (files.where((name == "screenshot.png") | name.endswith("_screenshot.webp"))
               .select(F.col("path").alias("key")).distinct())
     a = recorded.withColumn("r", F.lit(True))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from webtrace.functions.binary import gunzip, utf8_text
 
-_PATH_RE = r"([^/]*)/([^/]*)/([^/]*)$"
 
 # Component kinds and the file names that hold them.
 HTML = "html"
@@ -28,8 +27,13 @@ def scan_store(spark: SparkSession, root: str, glob: str = "*/*/*") -> DataFrame
             .load(f"{root.rstrip('/')}/{glob}"))
 
 
+def _segment(path, from_end: int) -> Column:
+    """Path segment counted from the end (1 = file name); null when the path is shorter."""
+    return F.try_element_at(F.split(_c(path), "/"), F.lit(-from_end))
+
+
 def file_name(path) -> Column:
-    return F.regexp_extract(_c(path), r"([^/]*)$", 1)
+    return _segment(path, 1)
 
 
 def _c(c) -> Column:
@@ -38,12 +42,12 @@ def _c(c) -> Column:
 
 def session_of(path) -> Column:
     """Path segment two levels above the file name."""
-    return F.regexp_extract(_c(path), _PATH_RE, 1)
+    return _segment(path, 3)
 
 
 def step_of(path) -> Column:
     """Path segment directly above the file name."""
-    return F.regexp_extract(_c(path), _PATH_RE, 2)
+    return _segment(path, 2)
 
 
 def component_of(name) -> Column:
