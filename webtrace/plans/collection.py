@@ -216,7 +216,9 @@ def session_progress(spark: SparkSession, data_dir: str) -> DataFrame:
         "session_id", F.row_number().over(ordered).cast("int").alias("step_no"),
         F.count(F.lit(1)).over(running).cast("bigint").alias("steps_so_far"),
         F.count_if(F.lower(F.col("action_type")) == "click").over(running).cast("bigint").alias("clicks_so_far"),
-        F.collect_list(F.col("action_type")).over(running).alias("actions_so_far"))
+        # Wrapped in a struct so a missing action type stays in the history as null.
+        F.transform(F.collect_list(F.struct(F.col("action_type").alias("t"))).over(running),
+                    lambda x: x["t"]).alias("actions_so_far"))
 
 
 # --- artifact store ---

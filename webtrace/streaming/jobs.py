@@ -17,10 +17,14 @@ from webtrace.sources import artifacts, records, tables
 
 
 def listing_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table folder read as a stream of arriving Parquet files (oldest first)."""
+    """A table read as a stream of arriving Parquet files (oldest first).
+
+    Every file of ``data_dir`` named ``<table>.parquet`` or ``<table>-<anything>.parquet`` is part of
+    the stream, so new parts of a table can land beside the first one.
+    """
     schema = spark.read.parquet(tables.table_path(data_dir, table)).schema
     reader = (spark.readStream.schema(schema).option("latestFirst", "false")
-              .option("pathGlobFilter", f"{table}.parquet"))
+              .option("pathGlobFilter", f"{table}{{,-*}}.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(data_dir)
@@ -87,7 +91,9 @@ def stream_stats(spark: SparkSession, data_dir: str, work_dir: str | None = None
     """Statistics kept up to date over the step log stream (exact repeats counted once).
 
     Repeats are identical rows, including their arrival time, so duplicates are dropped within a
-    watermark on arrival time and the dedup state stays bounded.
+    watermark on arrival time (``landed_at``) and the dedup state stays bounded. Rows must reach the
+    stream roughly in arrival order: a row whose arrival time is more than ``dedup_delay`` behind the
+    latest one seen is treated as late and not counted.
     """
     work = work_dir or scratch_path(spark, "stream-stats")
     out = os.path.join(work, "stats")
