@@ -245,3 +245,21 @@ def test_dataset_statistics(spark, sf001):
     assert dict(stats.action_types) == types
     assert stats.unique_domains == len(stats.domains)
     assert all(p["url"].startswith("http") for p in parsed)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_normalize_url_against_model(spark, request, which):
+    pydantic = pytest.importorskip("pydantic")
+    from typing_extensions import Annotated
+    adapter = pydantic.TypeAdapter(
+        Annotated[pydantic.HttpUrl, pydantic.UrlConstraints(max_length=2083, allowed_schemes=["http", "https"])])
+
+    def normalised(u):
+        try:
+            return True, str(adapter.validate_python(u))
+        except pydantic.ValidationError:
+            return False, None
+
+    data_dir = request.getfixturevalue(which)
+    got = {r.url: (r.valid, r.normalized) for r in collection.normalize_urls(spark, data_dir).collect()}
+    assert got == {u: normalised(u) for u in got}

@@ -11,8 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-# scheme://authority path ?query #fragment  (scheme letters per RFC 3986)
-_URL_RE = r"(?s)^([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*)([^?#]*)(\?[^#]*)?(#.*)?$"
+# scheme: //authority path ?query #fragment  (scheme letters per RFC 3986). As in browsers' URL
+# parsing for http(s), any run of '/' or '\\' after the scheme introduces the authority.
+_URL_RE = r"(?s)^([A-Za-z][A-Za-z0-9+.\-]*):[/\\]*([^/\\?#]*)([^?#]*)(\?[^#]*)?(#.*)?$"
 # Characters that the record URL type percent-encodes in path and query, with their escapes.
 _URL_ESCAPES = [(" ", "%20"), ("{", "%7B"), ("}", "%7D"), ("|", "%7C"), ("^", "%5E"), ("`", "%60")]
 # Default ports that normalisation drops.
@@ -43,7 +44,8 @@ def url_scheme(url) -> Column:
 
 
 def _parts(url):
-    u = _col(url)
+    # Surrounding spaces and control characters are ignored, as browsers do.
+    u = F.regexp_replace(_col(url), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
     scheme = F.regexp_extract(u, _URL_RE, 1)
     authority = F.regexp_extract(u, _URL_RE, 2)
     path = F.regexp_extract(u, _URL_RE, 3)
@@ -101,7 +103,7 @@ def normalize_url(url) -> Column:
     default_port = F.when(lscheme == "http", F.lit(_DEFAULT_PORTS["http"])).when(
         lscheme == "https", F.lit(_DEFAULT_PORTS["https"]))
     port_out = F.when((port == "") | (port == default_port), F.lit("")).otherwise(F.concat(F.lit(":"), port))
-    path_out = F.when(path == "", F.lit("/")).otherwise(_escape(path))
+    path_out = F.when(path == "", F.lit("/")).otherwise(_escape(F.replace(path, F.lit("\\"), F.lit("/"))))
     normalized = F.concat(lscheme, F.lit("://"), userinfo, host_out, port_out, path_out,
                           _escape(query), fragment)
     return F.when(url_is_valid(u), normalized)
