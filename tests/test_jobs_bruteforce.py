@@ -263,3 +263,63 @@ def test_normalize_url_against_model(spark, request, which):
     data_dir = request.getfixturevalue(which)
     got = {r.url: (r.valid, r.normalized) for r in collection.normalize_urls(spark, data_dir).collect()}
     assert got == {u: normalised(u) for u in got}
+
+
+class _Scrubber(HTMLParser):
+    """Counts what scrubbing changes in a page, using the standard-library parser."""
+    EMAIL = re.compile(r"[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}")
+    PHONES = [re.compile(p) for p in (r"\b\d{3}[-.\s]?\d{3}[-.\s]?\d{4}\b", r"\(\d{3}\)\s?\d{3}[-.]?\d{4}",
+                                      r"\b\d{10}\b")]
+    TYPES = {"text", "email", "password", "tel", "search", "url"}
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.stack, self.counts = [], [0, 0, 0, 0]
+
+    def _scrub(self, t):
+        t, e = self.EMAIL.subn("[REDACTED_EMAIL]", t)
+        p = 0
+        for rx in self.PHONES:
+            t, n = rx.subn("[REDACTED_PHONE]", t)
+            p += n
+        return t, e, p
+
+    def handle_starttag(self, tag, attrs):
+        if tag == "input":
+            a = dict(attrs)
+            if (a.get("type") or "text").lower() in self.TYPES and a.get("value") is not None:
+                v, e, p = self._scrub(a["value"])
+                if v != a["value"]:
+                    self.counts[0] += e
+                    self.counts[1] += p
+                    self.counts[3] += 1
+        elif tag not in ("br", "img", "meta", "link", "hr"):
+            self.stack.append(tag)
+
+    def handle_endtag(self, tag):
+        while self.stack and self.stack.pop() != tag:
+            pass
+
+    def handle_data(self, data):
+        if self.stack and self.stack[-1] in ("script", "style", "template"):
+            return
+        v, e, p = self._scrub(data)
+        if v != data:
+            self.counts[0] += e
+            self.counts[1] += p
+            self.counts[2] += 1
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_scrub_html_counts(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    html = py_step_html(data_dir)
+    for r in pages.scrub_html(spark, data_dir).collect():
+        page = html[(r.session_id, r.step_id)]
+        expected = [0, 0, 0, 0]
+        if page is not None:
+            s = _Scrubber()
+            s.feed(page)
+            s.close()
+            expected = s.counts
+        assert [r.emails, r.phones, r.nodes_changed, r.attributes_changed] == expected, r.step_id
