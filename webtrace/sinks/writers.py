@@ -1,6 +1,8 @@
 """Writers: JSON-lines training files, statistics, record and quarantine tables, artifact stores.
 
-Every writer is a distributed DataFrame write; nothing is gathered on the driver.
+Every writer is a distributed DataFrame write; nothing is gathered on the driver. Writers never
+remove data: a target that already exists is an error (Spark's ``errorifexists`` mode) unless the
+caller asks for ``append``, so a mistyped output path cannot wipe a folder.
 """
 
 from __future__ import annotations
@@ -9,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_lines(lines: DataFrame, path: str, column: str = "line", mode: str = "overwrite",
+def write_lines(lines: DataFrame, path: str, column: str = "line", mode: str = "errorifexists",
                 compression: str | None = None) -> None:
     """One UTF-8 text line per row (JSON objects for ``.jsonl`` output)."""
     w = lines.select(F.col(column).alias("value")).write.mode(mode)
@@ -24,17 +26,18 @@ def write_splits(rows: DataFrame, out_dir: str, line_col: str = "line", split_co
     A split without rows writes nothing, so only non-empty split files appear.
     """
     (rows.select(F.col(split_col).alias("split"), F.col(line_col).alias("value"))
-     .write.mode("overwrite").partitionBy("split").text(out_dir))
+     .write.mode("errorifexists").partitionBy("split").text(out_dir))
 
 
 def write_stats(stats_json: DataFrame, path: str) -> None:
     """The statistics document as one JSON line; an empty frame (no records) writes nothing."""
     if stats_json.isEmpty():
         return
-    stats_json.coalesce(1).write.mode("overwrite").text(path)
+    # One row: a single output file holds the whole document.
+    stats_json.coalesce(1).write.mode("errorifexists").text(path)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
     """Parquet table, optionally partitioned (e.g. by session for per-session pruning)."""
     w = df.write.mode(mode)
     if partition_by:

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from webtrace.functions import html as H
 from webtrace.functions.timeparse import iso_to_timestamp
@@ -13,6 +14,7 @@ from webtrace.functions.urls import domain
 from webtrace.operators import pages
 from webtrace.operators.ordering import ordered_scan
 from webtrace.session import scratch_path
+from webtrace.sinks.batches import latest_batch, read_batch, read_batches, write_batch
 from webtrace.sources import artifacts, records, tables
 
 
@@ -35,16 +37,12 @@ def _run(stream_writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _batch_folder(root: str, batch_id: int) -> str:
-    return os.path.join(root, f"batch={batch_id}")
-
-
 # --- stream_records: stateless ingestion with a quarantine side output ---
 
 def ingest_step_records(stream: DataFrame, output: str, quarantine: str, checkpoint: str) -> None:
     """Validate arriving action.json files and append clean records; rejected files go to the
-    quarantine folder. Each micro-batch writes its own folder, so a replay after a failure replaces
-    rather than repeats it."""
+    quarantine folder. Outputs are committed per micro-batch (``webtrace.sinks.batches``), so a
+    replay after a failure neither repeats nor loses a batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
         checked = records.step_record_files(batch.where(F.col("path").endswith("/action.json")))
         checked = checked.persist()
@@ -52,9 +50,9 @@ def ingest_step_records(stream: DataFrame, output: str, quarantine: str, checkpo
             "path", records.record_struct(F.col("element")).alias("r")).select(
             "path", F.col("r.step_id").alias("step_id"), F.col("r.session_id").alias("session_id"),
             F.col("r.url").alias("url"), F.col("r.ts").alias("ts"), F.col("r.action.type").alias("action_type"))
-        good.write.mode("overwrite").parquet(_batch_folder(output, batch_id))
-        (checked.where(~F.col("valid")).select("path", "session_dir", "step_dir", "step_id", "reason")
-         .write.mode("overwrite").parquet(_batch_folder(quarantine, batch_id)))
+        write_batch(good, output, batch_id)
+        write_batch(checked.where(~F.col("valid")).select("path", "session_dir", "step_dir", "step_id", "reason"),
+                    quarantine, batch_id)
         checked.unpersist()
 
     _run(stream.writeStream.foreachBatch(write), checkpoint)
@@ -67,11 +65,14 @@ def stream_records(spark: SparkSession, data_dir: str, work_dir: str | None = No
     stream = listing_stream(spark, data_dir, tables.STEP_FILES, max_files_per_trigger)
     out, quarantine = os.path.join(work, "records"), os.path.join(work, "quarantine")
     ingest_step_records(stream, out, quarantine, os.path.join(work, "checkpoint"))
-    return _read_batches(spark, out, ["path", "step_id", "session_id", "url", "ts", "action_type"])
+    return read_batches(spark, out, RECORD_ROW).drop("batch")
 
 
-def _read_batches(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(root).select(*columns)
+RECORD_ROW = StructType([StructField("path", StringType()), StructField("step_id", StringType()),
+                         StructField("session_id", StringType()), StructField("url", StringType()),
+                         StructField("ts", LongType()), StructField("action_type", StringType())])
+STAT_ROW = StructType([StructField("metric", StringType()), StructField("key", StringType()),
+                       StructField("value", LongType())])
 
 
 # --- stream_stats: running counts per (metric, key) ---
@@ -102,10 +103,14 @@ def stream_stats(spark: SparkSession, data_dir: str, work_dir: str | None = None
     counts = stats_entries(unique).groupBy("metric", "key").agg(F.count(F.lit(1)).alias("value"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        write_batch(batch.select("metric", "key", F.col("value").cast("bigint")), out, batch_id)
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(write), os.path.join(work, "checkpoint"))
-    return spark.read.parquet(out).select("metric", "key", F.col("value").cast("bigint"))
+    last = latest_batch(spark, out)
+    if last is None:
+        return spark.createDataFrame([], STAT_ROW)
+    # Complete mode: the latest committed batch holds every count.
+    return read_batch(spark, out, last, STAT_ROW)
 
 
 # --- stream_traces: per-session traces by event time with a session gap ---
@@ -127,10 +132,10 @@ def stream_traces(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     flat = traces.select("session_id", F.col("w.start").alias("start"), F.col("w.end").alias("end"), "steps", "trace")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(out, batch_id))
+        write_batch(batch, out, batch_id)
 
     _run(flat.writeStream.outputMode("append").foreachBatch(write), os.path.join(work, "checkpoint"))
-    return spark.read.parquet(out).select("session_id", "start", "end", "steps", "trace")
+    return read_batches(spark, out, flat.schema).drop("batch")
 
 
 # --- stream_noop_filter: per-session state kept across restarts ---
@@ -141,10 +146,12 @@ def stream_noop_filter(spark: SparkSession, data_dir: str, work_dir: str | None
     """Live no-op filter: keep a step when its visible text length changed significantly from the
     previous step of its session in event-time order.
 
-    State is a versioned table of (session_id, step_id, event time, text length) per seen step.
-    Each micro-batch merges its steps into the state, recomputes the decisions of the sessions it
-    touched (a late step can change its successor's decision) and writes a new version of the
-    kept-step table; versions are named by batch id, so a replayed batch rewrites the same version.
+    State is an append-only table of (session_id, step_id, event time, text length), one committed
+    delta per micro-batch. Each micro-batch adds its steps, recomputes the decisions of the sessions
+    it touched (a late step can change its successor's decision) and commits those sessions' kept
+    steps under its batch id. The current result takes, per session, the decisions of the latest
+    batch that touched it (every touched session keeps at least its first step). Nothing is
+    rewritten or deleted, and a replayed batch is read once (``webtrace.sinks.batches``).
     """
     work = work_dir or scratch_path(spark, "stream-noop")
     state_root, kept_root = os.path.join(work, "state"), os.path.join(work, "kept")
@@ -153,41 +160,23 @@ def stream_noop_filter(spark: SparkSession, data_dir: str, work_dir: str | None
         "session_id", "step_id", F.length(H.visible_text(F.col("html"))).alias("n_chars"))
     steps = listing_stream(spark, data_dir, tables.STEP_LOG, max_files_per_trigger)
     keyed = steps.select("session_id", "step_id", iso_to_timestamp(F.col("ts")).alias("_ts"))
-
-    def latest(root: str, before: int):
-        try:
-            versions = spark.read.parquet(root).where(F.col("v") < before).agg(F.max("v")).first()[0]
-        except Exception:
-            return None
-        return versions
+    state_row = StructType([StructField("session_id", StringType()), StructField("step_id", StringType()),
+                            StructField("_ts", TimestampType()), StructField("n_chars", IntegerType())])
+    kept_row = StructType([StructField("session_id", StringType()), StructField("step_id", StringType())])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.join(lengths, ["session_id", "step_id"], "inner").distinct()
-        prev = latest(state_root, batch_id)
-        if prev is not None:
-            old = spark.read.parquet(state_root).where(F.col("v") == prev).drop("v")
-            state = old.unionByName(arrived).distinct()
-        else:
-            state = arrived
+        arrived = batch.join(lengths, ["session_id", "step_id"], "inner") \
+            .select("session_id", "step_id", "_ts", F.col("n_chars").cast("int").alias("n_chars")).distinct()
         touched = arrived.select("session_id").distinct()
-        redo = state.join(touched, "session_id", "left_semi")
+        earlier = read_batches(spark, state_root, state_row).where(F.col("batch") < batch_id).drop("batch")
+        redo = earlier.join(touched, "session_id", "left_semi").unionByName(arrived).distinct()
         scanned = ordered_scan(redo, ["session_id"], ["_ts", "step_id"], carry_cols=["n_chars"], rank_col="step_no")
         decided = scanned.where((F.col("step_no") == 1) | pages.is_significant_change(
             F.col("prev_n_chars"), F.col("n_chars"), threshold)).select("session_id", "step_id")
-        state.withColumn("v", F.lit(batch_id)).write.mode("overwrite").partitionBy("v").option(
-            "partitionOverwriteMode", "dynamic").parquet(state_root)
-        prev_kept = latest(kept_root, batch_id)
-        if prev_kept is not None:
-            old_kept = spark.read.parquet(kept_root).where(F.col("v") == prev_kept).drop("v") \
-                .join(touched, "session_id", "left_anti")
-            kept = old_kept.unionByName(decided)
-        else:
-            kept = decided
-        kept.withColumn("v", F.lit(batch_id)).write.mode("overwrite").partitionBy("v").option(
-            "partitionOverwriteMode", "dynamic").parquet(kept_root)
+        write_batch(arrived, state_root, batch_id)
+        write_batch(decided, kept_root, batch_id)
 
     _run(keyed.writeStream.foreachBatch(write), os.path.join(work, "checkpoint"))
-    final = latest(kept_root, 1 << 62)
-    if final is None:
-        return spark.createDataFrame([], "session_id string, step_id string")
-    return spark.read.parquet(kept_root).where(F.col("v") == final).select("session_id", "step_id").distinct()
+    kept = read_batches(spark, kept_root, kept_row)
+    latest = kept.groupBy("session_id").agg(F.max("batch").alias("batch"))
+    return kept.join(latest, ["session_id", "batch"], "left_semi").select("session_id", "step_id").distinct()
