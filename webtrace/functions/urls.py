@@ -6,10 +6,8 @@ only the rare internationalised host name goes through a small Arrow UDF for pun
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 # scheme: //authority path ?query #fragment  (scheme letters per RFC 3986). As in browsers' URL
 # parsing for http(s), any run of '/' or '\\' after the scheme introduces the authority.
@@ -70,16 +68,10 @@ def url_is_valid(url) -> Column:
             & (F.length(u) <= MAX_URL_LENGTH))
 
 
-@F.pandas_udf(StringType())
-def _idna_host(hosts: pd.Series) -> pd.Series:
-    def one(h):
-        if h is None:
-            return None
-        try:
-            return h.encode("idna").decode("ascii")
-        except UnicodeError:
-            return h
-    return hosts.map(one)
+def _idna_host(host: Column) -> Column:
+    """Host with non-ASCII labels in punycode (IDNA ToASCII, run in the JVM by ``java.net.IDN``);
+    a host that IDNA rejects (empty or over-long label) is kept as it is."""
+    return F.coalesce(F.try_reflect(F.lit("java.net.IDN"), F.lit("toASCII"), host), host)
 
 
 def _escape(c: Column) -> Column:

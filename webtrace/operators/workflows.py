@@ -173,10 +173,12 @@ def _action(action_type: str, *params) -> Column:
 def expand_form_specs(specs: DataFrame) -> DataFrame:
     """Form spec -> navigate, optional cookie banner, wait+type per field, submit, optional wait.
 
-    Specs whose fields are null give no row; a field without a selector gives error 'field'.
+    Specs whose fields are null give no row. Every field struct carries both keys, so only a
+    missing (null) field entry gives error 'field'; a null selector or value is written as given
+    (JSON null).
     """
     s = specs.where(F.col("fields").isNotNull())
-    bad = F.exists("fields", lambda f: f.isNull() | f["selector"].isNull())
+    bad = F.exists("fields", lambda f: f.isNull())
     cookie = (F.coalesce(F.col("pre_form_cookie_banner_selector"), F.lit("")) != "") & \
              (F.coalesce(F.col("pre_form_cookie_accept_selector"), F.lit("")) != "")
     nav = F.array(_action("navigate", F.col("form_url").alias("url")))

@@ -21,6 +21,21 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+# Tables whose rows carry heavy per-row work (HTML, JSON bodies, base64 snapshots, URL parsing).
+HEAVY_TABLES = {STEP_LOG, STEP_FILES, RECORD_FILES, AGENT_CAPTURES}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read table ``name`` from ``data_dir``.
+
+    A heavy table whose files give fewer scan splits than the cluster has cores (a few large row
+    groups) is spread round-robin over all cores, so its per-row work is not left to a handful of
+    tasks. Large inputs already have more splits than cores and are read as they are. Column
+    pruning and filters still reach the Parquet scan below the spread.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    if name in HEAVY_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
