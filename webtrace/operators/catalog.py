@@ -28,6 +28,19 @@ def artifact_exists(keys: DataFrame, files: DataFrame) -> DataFrame:
     return joined.select("key", F.col("_stored").isNotNull().alias("exists"))
 
 
+def read_artifacts(keys: DataFrame, files: DataFrame) -> DataFrame:
+    """(key, content, found) for requested keys: the stored bytes of each key's path (s3:// read as
+    s3a://), null content and found false for a key the store lacks.
+
+    The store listing is joined on its path, so only the requested files' contents travel to the
+    join; the keys side is usually the small one and is broadcast when Spark's size estimate allows.
+    """
+    stored = files.select(F.col("path").alias("_stored"), F.col("content"))
+    lookup = keys.withColumn("_probe", to_s3a(F.col("key")))
+    joined = lookup.join(stored, lookup["_probe"] == stored["_stored"], "left")
+    return joined.select("key", "content", F.col("_stored").isNotNull().alias("found"))
+
+
 def missing_screenshots(steps: DataFrame, files: DataFrame) -> DataFrame:
     """Keys on one side only: recorded screenshot paths without a file ('recorded_missing') and
     stored screenshots no step refers to ('stored_unreferenced')."""
