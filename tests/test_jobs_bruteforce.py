@@ -2,6 +2,7 @@
 
 import base64
 import json
+import os
 import re
 from datetime import datetime, timezone
 from html.parser import HTMLParser
@@ -323,3 +324,32 @@ def test_scrub_html_counts(spark, request, which):
             s.close()
             expected = s.counts
         assert [r.emails, r.phones, r.nodes_changed, r.attributes_changed] == expected, r.step_id
+
+
+def test_arrival_lag_report(spark, sf001):
+    import numpy as np
+    table = pq.read_table(os.path.join(sf001, "step_log.parquet")).to_pylist()
+    # Exact repeats collapse: distinct rows keyed by their full JSON form.
+    distinct = {json.dumps(r, sort_keys=True, default=str): r for r in table}.values()
+    by_day = {}
+    for r in distinct:
+        try:
+            t = datetime.fromisoformat(r["ts"])
+            t = t if t.tzinfo else t.replace(tzinfo=timezone.utc)
+        except ValueError:
+            t = None
+        landed = r["landed_at"].replace(tzinfo=timezone.utc)
+        lag = None if t is None else (landed - t).total_seconds()
+        by_day.setdefault(landed.date(), []).append(lag)
+    got = {r.day: r for r in collection.arrival_lag_report(spark, sf001).collect()}
+    assert set(got) == set(by_day)
+    for day, lags in by_day.items():
+        timed = np.array([x for x in lags if x is not None])
+        g = got[day]
+        assert g.steps == len(lags) and g.unparsable_ts == len(lags) - len(timed)
+        assert g.late_steps == int((timed > 3600).sum())
+        assert g.lag_max_s == pytest.approx(timed.max())
+        # The approximate median is an actual lag whose rank range reaches the middle within 1%.
+        below, upto = (timed < g.lag_p50_s).mean(), (timed <= g.lag_p50_s).mean()
+        assert g.lag_p50_s in set(timed.tolist())
+        assert below <= 0.5 + 0.01 + 1 / len(timed) and upto >= 0.5 - 0.01 - 1 / len(timed)

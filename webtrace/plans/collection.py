@@ -110,6 +110,32 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.select(F.expr(stack).alias("rule", "count"))
 
 
+def arrival_lag_report(spark: SparkSession, data_dir: str, late_after_seconds: int = 3600,
+                       accuracy: int = 10000) -> DataFrame:
+    """Delivery lag of collected steps per arrival day, to choose stream watermarks and watch
+    collectors.
+
+    Over distinct step_log rows, grouped by the UTC date of ``landed_at``: steps, unparsable_ts
+    (event time not ISO), late_steps (landed more than ``late_after_seconds`` after the event
+    time), and the lag in seconds (landed_at minus event time) at the median, 95th and 99th
+    percentile and its maximum. Percentiles are approximate (``percentile_approx`` with
+    ``accuracy``), so a day's state stays bounded however many steps land on it.
+    """
+    d = common.distinct_steps(spark, data_dir).select("landed_at", iso_to_timestamp(F.col("ts")).alias("_ts"))
+    lag = (F.unix_micros("landed_at") - F.unix_micros("_ts")) / F.lit(1_000_000.0)
+    pct = F.percentile_approx(lag, [0.5, 0.95, 0.99], accuracy)
+    per_day = d.groupBy(F.to_date("landed_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("steps"),
+        F.count_if(F.col("_ts").isNull()).alias("unparsable_ts"),
+        F.count_if(lag > late_after_seconds).alias("late_steps"),
+        pct.alias("_p"), F.max(lag).alias("lag_max_s"))
+    return per_day.select(
+        "day", F.col("steps").cast("bigint"), F.col("unparsable_ts").cast("bigint"),
+        F.col("late_steps").cast("bigint"),
+        F.col("_p")[0].cast("double").alias("lag_p50_s"), F.col("_p")[1].cast("double").alias("lag_p95_s"),
+        F.col("_p")[2].cast("double").alias("lag_p99_s"), F.col("lag_max_s").cast("double"))
+
+
 # --- validation and ids ---
 
 def normalize_urls(spark: SparkSession, data_dir: str) -> DataFrame:
