@@ -109,6 +109,128 @@ FROM step_files
 WHERE regexp_extract(path, '[^/]*$') = 'observation.html' OR ends_with(path, '_page.html.gz')
 """
 
+# Path segments of a store listing, counted from the end: the file name, its step and its session.
+_NAME = "list_extract(string_split(path, '/'), -1)"
+_STEP = "list_extract(string_split(path, '/'), -2)"
+_SESSION = "list_extract(string_split(path, '/'), -3)"
+_S3A = "CASE WHEN starts_with({0}, 's3://') THEN 's3a://' || substr({0}, 6) ELSE {0} END"
+
+PARSE_STORAGE_URI = """
+SELECT uri,
+  CASE WHEN starts_with(uri, 's3://') THEN regexp_extract(substr(uri, 6), '^([^/]*)', 1) END AS bucket,
+  CASE WHEN starts_with(uri, 's3://')
+       THEN regexp_replace(regexp_extract(substr(uri, 6), '^[^/]*/?(.*)$', 1), '^/+|/+$', '', 'g') END AS prefix
+FROM (SELECT screenshot_webp_path AS uri FROM step_log UNION SELECT obs_html_gz_path FROM step_log)
+WHERE uri IS NOT NULL
+"""
+
+PARSE_IMAGE_URI = """
+WITH u AS (
+  SELECT uri,
+    CASE WHEN NOT starts_with(uri, 's3://') THEN 'scheme'
+         WHEN regexp_extract(substr(uri, 6), '^([^/]*)', 1) = '' THEN 'bucket'
+         WHEN ltrim(regexp_extract(substr(uri, 6), '^[^/]*/?(.*)$', 1), '/') = '' THEN 'key' END AS error
+  FROM (SELECT DISTINCT screenshot_webp_path AS uri FROM step_log WHERE screenshot_webp_path IS NOT NULL))
+SELECT uri,
+  CASE WHEN error IS NULL THEN regexp_extract(substr(uri, 6), '^([^/]*)', 1) END AS bucket,
+  CASE WHEN error IS NULL THEN ltrim(regexp_extract(substr(uri, 6), '^[^/]*/?(.*)$', 1), '/') END AS key,
+  error
+FROM u
+"""
+
+PLAN_IMAGE_OUTPUTS = """
+SELECT source_path, name, name AS key, 'image/webp' AS content_type
+FROM (SELECT source_path,
+        regexp_replace(list_extract(string_split(source_path, '/'), -1), '\\.[^.]*$', '') || '_processed.webp' AS name
+      FROM (SELECT DISTINCT screenshot_webp_path AS source_path FROM step_log
+            WHERE coalesce(screenshot_webp_path, '') <> ''))
+"""
+
+ARTIFACT_EXISTS = f"""
+SELECT k.key, s.path IS NOT NULL AS "exists"
+FROM (SELECT DISTINCT key FROM (SELECT obs_html_gz_path AS key FROM step_log
+                                UNION ALL SELECT screenshot_webp_path FROM step_log)
+      WHERE coalesce(key, '') <> '') k
+LEFT JOIN (SELECT DISTINCT path FROM step_files) s ON s.path = {_S3A.format("k.key")}
+"""
+
+MISSING_SCREENSHOTS = f"""
+WITH recorded AS (
+  SELECT DISTINCT {_S3A.format("screenshot_webp_path")} AS key FROM step_log
+  WHERE coalesce(screenshot_webp_path, '') <> ''),
+stored AS (
+  SELECT DISTINCT path AS key FROM step_files
+  WHERE {_NAME} = 'screenshot.png' OR ends_with(path, '_screenshot.webp'))
+SELECT key, 'recorded_missing' AS side FROM recorded WHERE key NOT IN (SELECT key FROM stored)
+UNION ALL
+SELECT key, 'stored_unreferenced' FROM stored WHERE key NOT IN (SELECT key FROM recorded)
+"""
+
+LIST_SESSIONS = f"""
+SELECT session_id, row_number() OVER (ORDER BY session_id) AS position
+FROM (SELECT DISTINCT {_SESSION} AS session_id FROM step_files)
+"""
+
+LIST_STEPS = f"""
+SELECT session_id, step_id, row_number() OVER (PARTITION BY session_id ORDER BY step_id) AS position
+FROM (SELECT DISTINCT {_SESSION} AS session_id, {_STEP} AS step_id FROM step_files)
+"""
+
+# The registered deletes remove what no logged step refers to (orphan sessions, orphan steps).
+DELETE_SESSIONS = f"""
+SELECT path, length FROM step_files
+WHERE {_SESSION} IN (SELECT session_id FROM step_log)
+"""
+
+DELETE_STEPS = f"""
+SELECT path, length FROM step_files f
+WHERE EXISTS (SELECT 1 FROM step_log s WHERE s.session_id = {_SESSION} AND s.step_id = {_STEP})
+"""
+
+PROJECT_CAPTURED_STEPS = """
+SELECT session_id, step_number_capture,
+  CASE WHEN json_valid(model_actions_raw) AND json_type(model_actions_raw) = 'ARRAY'
+       THEN json_array_length(model_actions_raw) END AS n_actions,
+  coalesce(html_snapshot_b64, '') <> '' AS has_html,
+  coalesce(png_snapshot_b64, '') <> '' AS has_png,
+  hook_error IS NOT NULL AS failed
+FROM (SELECT DISTINCT * FROM agent_captures)
+"""
+
+# Result status and trace length per attempt (shared by the session results and run reports).
+_RESULTS = """
+WITH caps AS (SELECT DISTINCT * FROM agent_captures),
+first_url AS (
+  SELECT session_id, arg_min(url, (step_number_capture IS NULL, step_number_capture, captured_at)) AS url,
+         count(*) AS n
+  FROM caps GROUP BY session_id),
+results AS (
+  SELECT o.attempt_id, o.run_id, o.session_id,
+    CASE WHEN o.session_id IS NULL THEN 'failed_session_creation'
+         WHEN coalesce(o.error, '') <> '' AND o.agent_status IS NULL THEN 'failed_task_execution_wrapper'
+         WHEN o.agent_status IS NULL OR o.agent_status = '' THEN 'completed_agent_run_no_status'
+         WHEN replace(lower(o.agent_status), ' ', '_') LIKE '%complete%' THEN 'completed_by_agent'
+         WHEN replace(lower(o.agent_status), ' ', '_') LIKE '%fail%' THEN 'failed_by_agent_error'
+         WHEN replace(lower(o.agent_status), ' ', '_') LIKE '%max_step%' THEN 'failed_agent_max_steps'
+         ELSE 'agent_status_' || replace(lower(o.agent_status), ' ', '_') END AS status,
+    coalesce(nullif(o.final_answer, ''), nullif(o.status_message, ''),
+             'Task execution did not complete or summary unavailable.') AS summary,
+    o.error,
+    CASE WHEN o.session_id IS NULL THEN 0
+         ELSE coalesce(f.n, 0) + CASE WHEN o.start_url IS NOT NULL AND o.start_url IS DISTINCT FROM f.url
+                                      THEN 1 ELSE 0 END END AS trace_length
+  FROM session_outcomes o LEFT JOIN first_url f ON o.session_id = f.session_id)
+"""
+
+SESSION_RESULTS_REPORT = _RESULTS + """
+SELECT attempt_id, session_id, status, summary, error, trace_length FROM results
+"""
+
+RUN_REPORT = _RESULTS + """
+SELECT run_id, status, count(*) AS sessions, avg(trace_length) AS avg_trace_length
+FROM results GROUP BY run_id, status
+"""
+
 # Query name -> SQL.
 SQL = {
     "action_type_distribution": ACTION_TYPE_DISTRIBUTION,
@@ -125,4 +247,16 @@ SQL = {
     "artifact_path": ARTIFACT_PATH,
     "merge_session_results": MERGE_SESSION_RESULTS,
     "write_compressed_html": WRITE_COMPRESSED_HTML,
+    "parse_storage_uri": PARSE_STORAGE_URI,
+    "parse_image_uri": PARSE_IMAGE_URI,
+    "plan_image_outputs": PLAN_IMAGE_OUTPUTS,
+    "artifact_exists": ARTIFACT_EXISTS,
+    "missing_screenshots": MISSING_SCREENSHOTS,
+    "list_sessions": LIST_SESSIONS,
+    "list_steps": LIST_STEPS,
+    "delete_sessions": DELETE_SESSIONS,
+    "delete_steps": DELETE_STEPS,
+    "project_captured_steps": PROJECT_CAPTURED_STEPS,
+    "session_results_report": SESSION_RESULTS_REPORT,
+    "run_report": RUN_REPORT,
 }
