@@ -8,6 +8,8 @@ committed attempt per batch, so a replayed batch is neither duplicated nor lost
 results) and nothing is ever overwritten or deleted.
 """
 
-from webtrace.streaming.jobs import stream_noop_filter, stream_records, stream_stats, stream_traces
+from webtrace.streaming.jobs import (
+    stream_noop_filter, stream_records, stream_stats, stream_store_records, stream_traces,
+)
 
-__all__ = ["stream_noop_filter", "stream_records", "stream_stats", "stream_traces"]
+__all__ = ["stream_noop_filter", "stream_records", "stream_stats", "stream_store_records", "stream_traces"]

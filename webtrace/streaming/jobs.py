@@ -58,6 +58,32 @@ def ingest_step_records(stream: DataFrame, output: str, quarantine: str, checkpo
     _run(stream.writeStream.foreachBatch(write), checkpoint)
 
 
+# Shape of a binary-file listing (``spark.read.format("binaryFile")``).
+BINARY_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def store_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``action.json`` files arriving anywhere under a live artifact store, as a stream with the
+    binary-file listing shape (the same shape as the ``step_files`` table)."""
+    reader = (spark.readStream.schema(BINARY_LISTING).format("binaryFile")
+              .option("pathGlobFilter", "action.json").option("recursiveFileLookup", "true"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(root)
+
+
+def stream_store_records(spark: SparkSession, store_root: str, work_dir: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ingest a live store's ``<session>/<step>/action.json`` files as they arrive; returns the
+    clean record table (same columns as ``stream_records``). Calling it again with the same
+    ``work_dir`` picks up only the files that arrived since."""
+    work = work_dir or scratch_path(spark, "stream-store-records")
+    out, quarantine = os.path.join(work, "records"), os.path.join(work, "quarantine")
+    ingest_step_records(store_stream(spark, store_root, max_files_per_trigger), out, quarantine,
+                        os.path.join(work, "checkpoint"))
+    return read_batches(spark, out, RECORD_ROW).drop("batch")
+
+
 def stream_records(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the ingestion stream over the store listing and return the clean record table."""
