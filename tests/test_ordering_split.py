@@ -1,5 +1,6 @@
 """Skew-safe ordered scans and exact splits against brute-force Python."""
 
+import math
 import random
 
 import pytest
@@ -64,3 +65,30 @@ def test_split_errors(spark):
         split_exact(df, 0.7, 0.1, 0.1)
     with pytest.raises(ValueError):
         split_exact(df, -0.1, 1.0, 0.1)
+
+
+@pytest.mark.parametrize("n,ratios", [(1, (0.8, 0.1, 0.1)), (7, (0.5, 0.25, 0.25)), (1000, (0.29, 0.31, 0.4)),
+                                      (1000, (1.0, 0.0, 0.0)), (1000, (0.0, 0.0, 1.0))])
+def test_id_split_sizes_and_stability(spark, n, ratios):
+    # A third of the rows are copies of one record; ids (file, position) still tell them apart.
+    rows = [("f%d" % (i % 13), i, "same" if i % 3 == 0 else "r%d" % i) for i in range(n)]
+    df = spark.createDataFrame(rows, "path string, position int, line string")
+    train, validation, test = ratios
+    out = split_exact(df, train, validation, test, seed=7, id_cols=["path", "position"])
+    got = {(r.path, r.position): r.split for r in out.collect()}
+    counts = {s: sum(1 for v in got.values() if v == s) for s in ("train", "validation", "test")}
+    n_train, n_val = math.floor(n * train), math.floor(n * validation)
+    assert counts == {"train": n_train, "validation": n_val, "test": n - n_train - n_val}
+    again = {(r.path, r.position): r.split for r in
+             split_exact(df.orderBy(F.desc("position")), train, validation, test, seed=7,
+                         id_cols=["path", "position"]).collect()}
+    assert again == got
+    two = split_two_way(df, 0.9, seed=7, id_cols=["path", "position"])
+    assert two.where("split = 'train'").count() == math.floor(n * 0.9)
+
+
+def test_id_split_depends_on_seed(spark):
+    df = spark.range(200).selectExpr("'f' AS path", "CAST(id AS INT) AS position")
+    a = {r.position: r.split for r in split_exact(df, 0.5, 0.25, 0.25, seed=1, id_cols=["path", "position"]).collect()}
+    b = {r.position: r.split for r in split_exact(df, 0.5, 0.25, 0.25, seed=2, id_cols=["path", "position"]).collect()}
+    assert a != b

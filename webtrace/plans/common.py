@@ -50,8 +50,11 @@ def html_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
     return artifacts.step_html(step_files(spark, data_dir))
 
 
-def valid_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid records of the exported record files, repeats kept."""
+def valid_file_records(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Valid records of the exported record files, repeats kept (``keep=("path", "position")``
+    adds where each record was read: its file and its index in the file's list)."""
+    if keep:
+        return records.valid_records(records.record_file_elements(record_files(spark, data_dir)), keep)
     return records.read_record_files(record_files(spark, data_dir))
 
 

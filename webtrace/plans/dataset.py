@@ -142,19 +142,23 @@ def html_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- splits and the builder ---
 
+# Where a record was read (its file and list index): a unique, stable id for seeded splits.
+RECORD_ID = ("path", "position")
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = common.valid_file_records(spark, data_dir)
-    return recs.select("step_id", "session_id", fmt.record_json().alias("line"))
+    recs = common.valid_file_records(spark, data_dir, keep=RECORD_ID)
+    return recs.select(*RECORD_ID, "step_id", "session_id", fmt.record_json().alias("line"))
 
 
 def split_exact(spark: SparkSession, data_dir: str, train: float = 0.8, validation: float = 0.1,
                 test: float = 0.1, seed=42) -> DataFrame:
-    out = split.split_exact(_lines(spark, data_dir), train, validation, test, seed=seed, content_cols=["line"])
+    out = split.split_exact(_lines(spark, data_dir), train, validation, test, seed=seed, id_cols=list(RECORD_ID))
     return out.select("step_id", "split")
 
 
 def split_two_way(spark: SparkSession, data_dir: str, train_split: float = 0.9, seed=42) -> DataFrame:
-    out = split.split_two_way(_lines(spark, data_dir), train_split, seed=seed, content_cols=["line"])
+    out = split.split_two_way(_lines(spark, data_dir), train_split, seed=seed, id_cols=list(RECORD_ID))
     return out.select("step_id", "split")
 
 
@@ -169,12 +173,12 @@ def build_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     files = common.record_files(spark, data_dir)
     elements = records.record_file_elements(files)
-    recs = records.valid_records(elements)
+    recs = records.valid_records(elements, keep=RECORD_ID)
     kept = flt.apply_filters(recs, flt.predicates_from_options(filter_options))
-    lines = kept.select("step_id", "session_id", fmt.record_json(include_images).alias("line"),
+    lines = kept.select(*RECORD_ID, "step_id", "session_id", fmt.record_json(include_images).alias("line"),
                         F.col("action.type").alias("_type"), F.col("url").alias("_url"))
-    out = split.split_two_way(lines.select("step_id", "session_id", "line"), train_split, seed=seed,
-                              content_cols=["line"])
+    out = split.split_two_way(lines.select(*RECORD_ID, "step_id", "session_id", "line"), train_split, seed=seed,
+                              id_cols=list(RECORD_ID))
     out = out.select("step_id", "session_id", "split", "line")
     if output_dir:
         for name in (split.TRAIN, split.VALIDATION):

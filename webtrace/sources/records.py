@@ -176,10 +176,14 @@ def load_record_files(files: DataFrame) -> DataFrame:
     return record_file_elements(files).select("path", "position", "step_id", "valid", "reason")
 
 
-def valid_records(elements: DataFrame) -> DataFrame:
-    """The valid elements as records (``RECORD_SCHEMA`` columns), repeats kept."""
+def valid_records(elements: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The valid elements as records (``RECORD_SCHEMA`` columns), repeats kept.
+
+    ``keep`` names element columns to carry along, e.g. ``("path", "position")``, which identify
+    each record by where it was read.
+    """
     return (elements.where(F.col("valid"))
-            .select(record_struct(F.col("element")).alias("r")).select("r.*"))
+            .select(*keep, record_struct(F.col("element")).alias("r")).select(*keep, "r.*"))
 
 
 def read_record_files(files: DataFrame) -> DataFrame:
