@@ -81,16 +81,34 @@ def json_text(content) -> Column:
     return F.when(F.try_parse_json(t).isNotNull(), t)
 
 
-def step_html(files: DataFrame) -> DataFrame:
+# Most extra HTML-file paths (beyond the first per step) dropped through a broadcast anti join.
+# 1e6 paths of about 150 bytes stay near 150 MB; beyond it pages are deduplicated by a shuffle.
+MAX_BROADCAST_EXTRA_PATHS = 1_000_000
+
+
+def step_html(files: DataFrame, max_broadcast_extra: int = MAX_BROADCAST_EXTRA_PATHS) -> DataFrame:
     """One row per step that has an HTML file: (session_id, step_id, html).
 
     Only HTML files are read. A step with several HTML files keeps the one with the greatest path,
-    so the result is one row per step whatever the store holds.
+    so the result is one row per step whatever the store holds. Which paths lose is decided on
+    paths alone (a narrow aggregation); pages are then decoded where they were read, without
+    shuffling them: when no step has a second HTML file nothing more is done, and a counted set of
+    losing paths up to ``max_broadcast_extra`` is broadcast and anti-joined. Only a store with more
+    extra files than that falls back to picking per step with a shuffle of the pages.
     """
     keyed = with_keys(files.select("path", "content")).where(F.col("component") == HTML)
     decoded = keyed.select("session_id", "step_id", "path", html_text(F.col("name"), F.col("content")).alias("html"))
-    return (decoded.groupBy("session_id", "step_id")
-            .agg(F.max_by("html", "path").alias("html")))
+    per_step = keyed.groupBy("session_id", "step_id").agg(
+        F.max("path").alias("_keep"), F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    # Extra files beyond the first of each step: one number from a narrow aggregation of paths.
+    n_extra = per_step.agg(F.sum(F.col("_n") - 1)).first()[0] or 0
+    if n_extra == 0:
+        return decoded.select("session_id", "step_id", "html")
+    if n_extra <= max_broadcast_extra:
+        losers = (keyed.select("session_id", "step_id", "path").join(per_step, ["session_id", "step_id"])
+                  .where(F.col("path") != F.col("_keep")).select("path"))
+        return decoded.join(F.broadcast(losers), "path", "left_anti").select("session_id", "step_id", "html")
+    return decoded.groupBy("session_id", "step_id").agg(F.max_by("html", "path").alias("html"))
 
 
 def assemble_step_artifacts(files: DataFrame) -> DataFrame:
