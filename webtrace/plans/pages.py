@@ -67,8 +67,11 @@ def minify_html(spark: SparkSession, data_dir: str, keep_comments: bool = False)
 
 
 def _step_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per logged step: the domain of its first-landed distinct log row."""
-    logged = common.distinct_steps(spark, data_dir)
+    """Per logged step: the domain of its first-landed distinct log row.
+
+    Exact repeats cannot change which row lands first, so the log is not de-duplicated first.
+    """
+    logged = common.step_log(spark, data_dir).select("session_id", "step_id", "landed_at", "url")
     first = logged.groupBy("session_id", "step_id").agg(F.min_by("url", F.struct("landed_at", "url")).alias("url"))
     return first.select("session_id", "step_id", netloc(F.col("url")).alias("domain"))
 
