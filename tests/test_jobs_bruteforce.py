@@ -353,3 +353,27 @@ def test_arrival_lag_report(spark, sf001):
         below, upto = (timed < g.lag_p50_s).mean(), (timed <= g.lag_p50_s).mean()
         assert g.lag_p50_s in set(timed.tolist())
         assert below <= 0.5 + 0.01 + 1 / len(timed) and upto >= 0.5 - 0.01 - 1 / len(timed)
+
+
+def test_noop_report_counts_the_filter(spark, sf001):
+    # Kept steps per domain are exactly the no-op filter's rows; dropped are the other HTML steps.
+    log = pq.read_table(os.path.join(sf001, "step_log.parquet")).to_pylist()
+    first = {}
+    for r in sorted(log, key=lambda r: (r["landed_at"], r["url"])):
+        first.setdefault((r["session_id"], r["step_id"]), r["url"])
+
+    def domain(key):
+        url = first.get(key)
+        if url is None:
+            return None
+        return re.split(r"[/?#]", url.split("://", 1)[1], maxsplit=1)[0].lower() if "://" in url else ""
+    kept = {}
+    for r in pages.dedup_noop_steps(spark, sf001).collect():
+        d = domain((r.session_id, r.step_id))
+        kept[d] = kept.get(d, 0) + 1
+    report = {r.domain: r for r in pages.noop_report(spark, sf001).collect()}
+    assert {d: r.kept for d, r in report.items() if r.kept} == kept
+    for r in report.values():
+        assert r.kept + r.dropped == r.steps and r.dropped_share == pytest.approx(r.dropped / r.steps)
+    assert sum(r.steps for r in report.values()) == pages.significant_change(spark, sf001).count() + \
+        pages.dedup_noop_steps(spark, sf001).where("step_no = 1").count()

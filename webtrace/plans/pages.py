@@ -48,6 +48,20 @@ def dedup_noop_steps(spark: SparkSession, data_dir: str, threshold: float = page
         "session_id", "step_id", F.col("step_no").cast("int"))
 
 
+def noop_report(spark: SparkSession, data_dir: str, threshold: float = pages.DEFAULT_THRESHOLD) -> DataFrame:
+    """How much the no-op filter removes, per page domain: steps with HTML, kept (first of their
+    session or changed significantly), dropped, and the dropped share. Domain as in the PII report
+    (first-landed log row of the step)."""
+    decided = _with_previous(spark, data_dir, threshold).select(
+        "session_id", "step_id", ((F.col("step_no") == 1) | F.col("significant")).alias("_kept"))
+    j = decided.join(_step_domains(spark, data_dir), ["session_id", "step_id"], "left")
+    per_domain = j.groupBy("domain").agg(F.count(F.lit(1)).alias("steps"), F.count_if("_kept").alias("kept"))
+    return per_domain.select(
+        "domain", F.col("steps").cast("bigint"), F.col("kept").cast("bigint"),
+        (F.col("steps") - F.col("kept")).cast("bigint").alias("dropped"),
+        ((F.col("steps") - F.col("kept")) / F.col("steps")).cast("double").alias("dropped_share"))
+
+
 def cap_length(spark: SparkSession, data_dir: str, max_chars=pages.DEFAULT_MAX_CHARS) -> DataFrame:
     pg = common.html_by_step(spark, data_dir).where(F.col("html").isNotNull())
     n = pages.effective_max_chars(max_chars)
