@@ -209,7 +209,7 @@ def scrub_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocess_steps(spark: SparkSession, data_dir: str, output: str | None = None,
                      max_chars=pages.DEFAULT_MAX_CHARS, threshold: float = pages.DEFAULT_THRESHOLD) -> DataFrame:
     """Scrub pages, drop no-op steps, minify and cap HTML, gzip it; optionally write Parquet
-    partitioned by session.
+    grouped by session (``writers.write_by_session``).
 
     Returns (session_id, step_id, step_no, html, emails, phones, raw_bytes, gz_bytes, gz).
     """
@@ -222,6 +222,6 @@ def preprocess_steps(spark: SparkSession, data_dir: str, output: str | None = No
                    F.col("s.emails").alias("emails"), F.col("s.phones").alias("phones"))
     out = pages.gzip_report(out, "html", 9)
     if output:
-        writers.write_table(out, output, partition_by=["session_id"])
+        writers.write_by_session(out, output)
     return out
 

@@ -26,7 +26,7 @@ def assemble_steps(spark: SparkSession, data_dir: str, base: str = "", capture_h
 
 
 def write_step_artifacts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """One row per stored component; with ``output`` the artifacts are written partitioned by session."""
+    """One row per stored component; with ``output`` the artifacts are written grouped by session."""
     arts = traces.step_artifacts(common.agent_captures(spark, data_dir))
     if output:
         writers.write_artifacts(arts, output)

@@ -45,7 +45,30 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     w.parquet(path)
 
 
+# Folders of a table written by session: a fixed count, however many sessions there are.
+SESSION_BUCKETS = 1024
+
+
+def write_by_session(df: DataFrame, path: str, buckets: int = SESSION_BUCKETS, order: tuple[str, ...] = ("step_id",),
+                     mode: str = "errorifexists") -> None:
+    """Parquet partitioned by a hash bucket of ``session_id`` (``session_bucket=<n>``), rows sorted by
+    session and then ``order`` inside each file.
+
+    Every session's rows sit in one folder, next to each other, so reading, rewriting or deleting a
+    session touches one folder and Parquet min/max statistics narrow it to a few row groups. The
+    folder count stays at ``buckets`` however many sessions there are (one folder per session would
+    mean millions of folders and small files). Rows are range-partitioned on (bucket, session,
+    order), so a hot session is split over several writing tasks instead of one.
+    """
+    bucket = F.pmod(F.xxhash64(F.col("session_id")), F.lit(buckets)).cast("int")
+    keys = ["session_bucket", "session_id", *order]
+    n_tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.withColumn("session_bucket", bucket)
+     .repartitionByRange(n_tasks, *keys).sortWithinPartitions(*keys)
+     .write.mode(mode).partitionBy("session_bucket").parquet(path))
+
+
 def write_artifacts(artifacts: DataFrame, path: str) -> None:
-    """Artifact rows (session_id, step_id, name, path, content, length) as Parquet partitioned by
-    session, so deleting or reading one session touches one folder."""
-    write_table(artifacts, path, partition_by=["session_id"])
+    """Artifact rows (session_id, step_id, name, path, content, length) grouped by session
+    (``write_by_session``)."""
+    write_by_session(artifacts, path, order=("step_id", "name"))
