@@ -59,3 +59,23 @@ def test_tables_grouped_by_session(spark, sf001):
         assert per_session and all(r.n == 1 for r in per_session)
     got = {(r.session_id, r.step_id, r.name, r.length) for r in spark.read.parquet(os.path.join(root, "artifacts")).collect()}
     assert got == {(r.session_id, r.step_id, r.name, r.length) for r in arts.collect()}
+
+
+def test_step_record_loader_writes_records_and_quarantine(spark, sf001):
+    root = tempfile.mkdtemp(prefix="webtrace-step-records-")
+    report = dataset.load_step_records(spark, sf001, records_out=os.path.join(root, "records"),
+                                       quarantine_out=os.path.join(root, "quarantine"))
+    valid = report.where("valid").count()
+    written = spark.read.parquet(os.path.join(root, "records"))
+    assert written.count() == valid > 0
+    assert written.columns[:5] == ["step_id", "session_id", "stagehand_task_id", "url", "ts"]
+    quarantined = spark.read.parquet(os.path.join(root, "quarantine"))
+    assert quarantined.count() == report.where("NOT valid").count()
+    assert quarantined.where("reason IS NULL").count() == 0
+
+
+def test_statistics_document_written_once(spark, sf001):
+    out = os.path.join(tempfile.mkdtemp(prefix="webtrace-stats-"), "stats")
+    row = dataset.dataset_statistics(spark, sf001, output=out).first()
+    (line,) = _lines(out)
+    assert json.loads(line)["total_records"] == row.total_records

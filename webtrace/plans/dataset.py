@@ -24,10 +24,7 @@ def load_record_files(spark: SparkSession, data_dir: str, records_out: str | Non
     step_id, valid, reason. With output paths, valid records and rejected rows are written."""
     elements = records.record_file_elements(common.record_files(spark, data_dir))
     if records_out:
-        writers.write_table(records.valid_records(elements).withColumn(
-            "action", F.struct(F.col("action.type"), F.col("action.selector"), F.col("action.text"),
-                               F.to_json(F.col("action.stagehand_metadata")).alias("stagehand_metadata"))),
-            records_out)
+        writers.write_table(_record_table(records.valid_records(elements)), records_out)
     if quarantine_out:
         writers.write_table(elements.where(~F.col("valid")).select("path", "position", "step_id", "reason"),
                             quarantine_out)
@@ -38,8 +35,25 @@ def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.validate_records(common.record_files(spark, data_dir))
 
 
-def load_step_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.load_step_records(common.step_files(spark, data_dir))
+def _record_table(recs: DataFrame) -> DataFrame:
+    """Records as a Parquet-ready table: the free-form action metadata as JSON text."""
+    return recs.withColumn("action", F.struct(
+        F.col("action.type"), F.col("action.selector"), F.col("action.text"),
+        F.to_json(F.col("action.stagehand_metadata")).alias("stagehand_metadata")))
+
+
+def load_step_records(spark: SparkSession, data_dir: str, records_out: str | None = None,
+                      quarantine_out: str | None = None) -> DataFrame:
+    """Per action.json file of the store: path, session_dir, step_dir, step_id, valid, reason. With
+    output paths, valid records are written with the record schema and rejected files with their
+    reason."""
+    checked = records.step_record_files(common.step_files(spark, data_dir))
+    if records_out:
+        writers.write_table(_record_table(records.valid_records(checked)), records_out)
+    if quarantine_out:
+        writers.write_table(checked.where(~F.col("valid")).select(
+            "path", "session_dir", "step_dir", "step_id", "reason"), quarantine_out)
+    return checked.select("path", "session_dir", "step_dir", "step_id", "valid", "reason")
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +139,13 @@ def format_prompt_completion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- statistics ---
 
-def dataset_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.dataset_statistics(common.valid_file_records(spark, data_dir))
+def dataset_statistics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The statistics row; with ``output`` the document is written as one JSON file when any
+    record exists."""
+    out = stats.dataset_statistics(common.valid_file_records(spark, data_dir))
+    if output:
+        writers.write_stats(stats.statistics_json(out), output)
+    return out
 
 
 def write_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
