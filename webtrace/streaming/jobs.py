@@ -168,16 +168,18 @@ def stream_traces(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
 def stream_noop_filter(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                        threshold: float = pages.DEFAULT_THRESHOLD,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, state_buckets: int = 256) -> DataFrame:
     """Live no-op filter: keep a step when its visible text length changed significantly from the
     previous step of its session in event-time order.
 
     State is an append-only table of (session_id, step_id, event time, text length), one committed
-    delta per micro-batch. Each micro-batch adds its steps, recomputes the decisions of the sessions
-    it touched (a late step can change its successor's decision) and commits those sessions' kept
-    steps under its batch id. The current result takes, per session, the decisions of the latest
-    batch that touched it (every touched session keeps at least its first step). Nothing is
-    rewritten or deleted, and a replayed batch is read once (``webtrace.sinks.batches``).
+    delta per micro-batch, partitioned by a hash bucket of the session id. Each micro-batch adds its
+    steps, reads the earlier state of only the buckets it touched (partition pruning; the bucket
+    list is bounded by ``state_buckets``), recomputes the decisions of the sessions it touched (a
+    late step can change its successor's decision) and commits those sessions' kept steps under its
+    batch id. The current result takes, per session, the decisions of the latest batch that touched
+    it (every touched session keeps at least its first step). Nothing is rewritten or deleted, and a
+    replayed batch is read once (``webtrace.sinks.batches``).
     """
     work = work_dir or scratch_path(spark, "stream-noop")
     state_root, kept_root = os.path.join(work, "state"), os.path.join(work, "kept")
@@ -187,19 +189,25 @@ def stream_noop_filter(spark: SparkSession, data_dir: str, work_dir: str | None
     steps = listing_stream(spark, data_dir, tables.STEP_LOG, max_files_per_trigger)
     keyed = steps.select("session_id", "step_id", iso_to_timestamp(F.col("ts")).alias("_ts"))
     state_row = StructType([StructField("session_id", StringType()), StructField("step_id", StringType()),
-                            StructField("_ts", TimestampType()), StructField("n_chars", IntegerType())])
+                            StructField("_ts", TimestampType()), StructField("n_chars", IntegerType()),
+                            StructField("bucket", IntegerType())])
+    bucket = F.pmod(F.xxhash64(F.col("session_id")), F.lit(state_buckets)).cast("int")
     kept_row = StructType([StructField("session_id", StringType()), StructField("step_id", StringType())])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.join(lengths, ["session_id", "step_id"], "inner") \
-            .select("session_id", "step_id", "_ts", F.col("n_chars").cast("int").alias("n_chars")).distinct()
+            .select("session_id", "step_id", "_ts", F.col("n_chars").cast("int").alias("n_chars")).distinct() \
+            .withColumn("bucket", bucket)
         touched = arrived.select("session_id").distinct()
-        earlier = read_batches(spark, state_root, state_row).where(F.col("batch") < batch_id).drop("batch")
+        # At most state_buckets values: only those buckets of the earlier state are read.
+        buckets = [r[0] for r in arrived.select("bucket").distinct().collect()]
+        earlier = (read_batches(spark, state_root, state_row)
+                   .where((F.col("batch") < batch_id) & F.col("bucket").isin(buckets)).drop("batch"))
         redo = earlier.join(touched, "session_id", "left_semi").unionByName(arrived).distinct()
         scanned = ordered_scan(redo, ["session_id"], ["_ts", "step_id"], carry_cols=["n_chars"], rank_col="step_no")
         decided = scanned.where((F.col("step_no") == 1) | pages.is_significant_change(
             F.col("prev_n_chars"), F.col("n_chars"), threshold)).select("session_id", "step_id")
-        write_batch(arrived, state_root, batch_id)
+        write_batch(arrived, state_root, batch_id, partition_by=["bucket"])
         write_batch(decided, kept_root, batch_id)
 
     _run(keyed.writeStream.foreachBatch(write), os.path.join(work, "checkpoint"))
