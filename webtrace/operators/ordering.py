@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from webtrace.session import checkpoint_dir
+from webtrace.session import checkpoint_dir, shuffle_partitions
 
 PID = "_pid"
 IDX = "_idx"
@@ -96,7 +96,7 @@ def ordered_scan(df: DataFrame, group_cols: Sequence[str], order: Sequence, carr
     group_cols = list(group_cols)
     carry_cols = list(carry_cols)
     prev_names = [prev_prefix + c for c in carry_cols]
-    n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = num_partitions or shuffle_partitions(spark)
     sort = _sort_exprs([*group_cols, *order]) + [F.col(TIE).asc()]
 
     tied = df.withColumn(TIE, F.monotonically_increasing_id())

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from webtrace.session import shuffle_partitions
+
 
 def write_lines(lines: DataFrame, path: str, column: str = "line", mode: str = "errorifexists",
                 compression: str | None = None) -> None:
@@ -62,7 +64,7 @@ def write_by_session(df: DataFrame, path: str, buckets: int = SESSION_BUCKETS, o
     """
     bucket = F.pmod(F.xxhash64(F.col("session_id")), F.lit(buckets)).cast("int")
     keys = ["session_bucket", "session_id", *order]
-    n_tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_partitions(df.sparkSession)
     (df.withColumn("session_bucket", bucket)
      .repartitionByRange(n_tasks, *keys).sortWithinPartitions(*keys)
      .write.mode(mode).partitionBy("session_bucket").parquet(path))
