@@ -104,9 +104,9 @@ def html_size_report(spark: SparkSession, data_dir: str, max_chars=pages.DEFAULT
 
 # --- redaction ---
 
-def scrub_html(spark: SparkSession, data_dir: str) -> DataFrame:
+def scrub_html(spark: SparkSession, data_dir: str, with_html: bool = True) -> DataFrame:
     pg = common.html_by_step(spark, data_dir)
-    s = pg.select("session_id", "step_id", pii.scrub_html(F.col("html")).alias("s"))
+    s = pg.select("session_id", "step_id", pii.scrub_html(F.col("html"), with_html=with_html).alias("s"))
     return s.select("session_id", "step_id", "s.html", "s.emails", "s.phones", "s.nodes_changed",
                     "s.attributes_changed")
 
@@ -124,7 +124,7 @@ def scrub_attributes(spark: SparkSession, data_dir: str, attribute_patterns: dic
 
 
 def pii_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    scrubbed = scrub_html(spark, data_dir)
+    scrubbed = scrub_html(spark, data_dir, with_html=False)
     j = scrubbed.join(_step_domains(spark, data_dir), ["session_id", "step_id"], "left")
     return j.groupBy("domain").agg(
         F.count(F.lit(1)).alias("steps"), F.sum("emails").alias("emails"), F.sum("phones").alias("phones"),
