@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webtrace.llm import mixing, pii_spans, secret_scan, sharding, simhash
+from webtrace.llm import contamination, mixing, pii_spans, quality_model, quality_rules, repeats, secret_scan, sharding, simhash, url_rules
+from webtrace.llm.labelled import held_out
 from webtrace.llm.spans import as_text, of_kinds
 from webtrace.sources.tables import table_path
 
 MIX_WEIGHTS = (5, 2, 1)
 SHARDS = 40
+URL_RULES = tuple(url_rules.UrlRule(*rule) for rule in (
+    ("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"), ("block", "net", "/fr/")))
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +58,35 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [F.size(of_kinds([kind])).cast("long").alias(f"n_{kind}") for kind in kinds]
     return found.select("doc_id", *counts, F.sha2(as_text(of_kinds(kinds)), 256).alias("base_sha256"),
                         as_text(F.col("spans")).alias("spans"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, and which."""
+    return contamination.find_leaks(documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "benchmark")))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document by the byte network, and whether its label was held out."""
+    docs = documents(spark, data_dir)
+    net = quality_model.fit_quality_net(docs, spark.read.parquet(table_path(data_dir, "labels")))
+    return quality_model.score_quality(docs, net).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= quality_model.GOOD_FROM).cast("int").alias("predicted"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of the quality rules and the verdict for every document."""
+    docs = documents(spark, data_dir)
+    model = quality_rules.fit_ngram_model(docs, spark.read.parquet(table_path(data_dir, "labels")))
+    return quality_rules.judge_quality(docs, model)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by the rules on hosts and paths and by its aliases."""
+    return url_rules.judge_urls(spark.read.parquet(table_path(data_dir, "pages")), URL_RULES)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document, those that repeat earlier passages, and a digest of the rest."""
+    return repeats.remove_repeats(documents(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
