@@ -6,9 +6,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StringType, StructField, StructType
 
 from webtrace.llm.quality_rules import word_hashes
 from webtrace.llm.tables import stored
@@ -17,6 +18,8 @@ from webtrace.session import shuffle_partitions
 
 WINDOW = 20
 BASE = np.uint64(0x9E3779B97F4A7C15)
+ANCHOR_BITS = np.uint64(48)  # chance matches only let a few more windows through; fewer bits are less to shuffle
+ALL = -1
 
 
 def rolling(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -27,13 +30,34 @@ def rolling(hashes: np.ndarray, length: int) -> np.ndarray:
     return (out ^ out >> np.uint64(29)) * BASE
 
 
+def packed_texts(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Id and compressed text (``_text``) of every row, for steps that shuffle whole texts and read them in Python."""
+    def pack(texts):
+        press = zstandard.ZstdCompressor(level=3)
+        return [pa.array([press.compress(t) for t in texts], pa.binary())]
+    return map_texts(df, pack, [StructField("_text", BinaryType())], id_col, text_col)
+
+
+def unpacked(texts: pa.Array) -> Iterator[list[bytes]]:
+    """The words of every compressed text."""
+    press = zstandard.ZstdDecompressor()
+    return (press.decompress(t).split() for t in texts.to_pylist())
+
+
+def later_copies(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id`` of every row whose whole text is also that of a smaller id."""
+    texts = df.select(F.col(id_col).alias("id"), F.md5(F.col(text_col).cast("binary")).alias("digest")).where("id IS NOT NULL")
+    first = texts.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    return texts.join(first, "digest").where("id > first").select("id").distinct()
+
+
 def window_anchors(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """For every window of words its anchor, the least hash of the short runs in it; and all anchors as they occur.
 
     Equal windows have equal anchors, so only a window whose anchor occurs twice can be a repeat. Neighbouring
     windows mostly share one: there are far fewer anchors than windows.
     """
-    short = rolling(hashes, max(1, window * 2 // 5))
+    short = rolling(hashes, max(1, window * 2 // 5)) >> np.uint64(64) - ANCHOR_BITS
     span = window - max(1, window * 2 // 5) + 1
     count = max(0, len(short) - span + 1)
     anchors = short[:count].copy()
@@ -52,7 +76,8 @@ def _anchor_table(df: DataFrame, id_col: str, text_col: str, window: int) -> Dat
     def score(texts):
         ends, anchors, again = [0], [], []
         for text in texts:
-            values, counts = np.unique(window_anchors(word_hashes(text.split()), window)[1], return_counts=True)
+            found = window_anchors(word_hashes(text.split()), window)[1]
+            values, counts = np.unique(found, return_counts=True)
             anchors.append(values.view(np.int64))
             again.append((counts > 1).astype(np.int64))
             ends.append(ends[-1] + len(values))
@@ -64,23 +89,24 @@ def _anchor_table(df: DataFrame, id_col: str, text_col: str, window: int) -> Dat
 
 
 def _suffixes(id_col: str, window: int):
-    """Leaves of the suffix trees: where a window with a repeated anchor starts, and its words as two labels."""
+    """Leaves of the suffix trees: where a window with a repeated anchor starts, and its words as two labels
+    of 64 and 32 bits."""
     half = window // 2
 
     def run(batches):
         for batch in batches:
             ids, starts, heads, tails = [], [], [], []
-            for i, (text, repeated) in enumerate(zip(batch.column("_text").to_pylist(), batch.column("_anchors"))):
-                hashes = word_hashes((text or b"").split())
+            for i, (words, repeated) in enumerate(zip(unpacked(batch.column("_text")), batch.column("_anchors"))):
+                hashes = word_hashes(words)
                 anchors, _ = window_anchors(hashes, window)
                 at = np.flatnonzero(np.isin(anchors, repeated.values.to_numpy().view(np.uint64)))
                 heads.append(rolling(hashes, half)[at])
-                tails.append(rolling(hashes, window - half)[at + half])
+                tails.append(rolling(hashes, window - half)[at + half].view(np.int64) >> 32)
                 starts.append(at)
                 ids.append(np.full(len(at), i))
             if ids:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(heads).view(np.int64)), pa.array(np.concatenate(tails).view(np.int64)),
+                    [pa.array(np.concatenate(heads).view(np.int64)), pa.array(np.concatenate(tails)),
                      batch.column(id_col).take(pa.array(np.concatenate(ids))), pa.array(np.concatenate(starts))],
                     names=["head", "tail", "id", "start"])
     return run
@@ -117,18 +143,21 @@ def _deep_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield leaves(opened, slice(None), True)
 
 
-def repeated_windows(df: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_windows(df: DataFrame, copies: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
+                     text_col: str = "text") -> DataFrame:
     """Where windows start whose words also start earlier: in a text with a smaller id, or before in the same.
 
-    Columns ``id`` and ``start`` (in words). Windows whose anchor (see ``window_anchors``) occurs once are
-    left out at first. The others are leaves of a suffix tree that is as deep as a window. Range partitioning
-    samples the leaves and cuts their order into parts of about equal size: where many leaves have a prefix in
-    common the cut lies deeper, down to the place of a leaf if one passage fills several parts, so each part fits in a task.
+    Columns ``id`` and ``start`` (in words). Left out are the texts of ``copies`` (see ``later_copies``), whose
+    windows all do, and windows whose anchor (see ``window_anchors``) occurs once, of which none does. The others
+    are leaves of a suffix tree that is as deep as a window. Range partitioning samples the leaves and cuts
+    their order into parts of about equal size: where many leaves have a prefix in common the cut lies deeper,
+    down to the place of a leaf if one passage fills several parts, so each part fits in a task.
     """
     anchors = stored(_anchor_table(df, id_col, text_col, window).where(F.col(id_col).isNotNull()))
-    repeated = (anchors.groupBy("anchor").agg((F.count(F.lit(1)) + F.sum("again")).alias("n")).where("n > 1").select("anchor"))
-    of_text = anchors.join(repeated, "anchor").groupBy(id_col).agg(F.collect_list("anchor").alias("_anchors"))
-    texts = df.select(id_col, F.col(text_col).cast("binary").alias("_text")).where(F.col(id_col).isNotNull())
+    repeated = anchors.groupBy("anchor").agg(F.sum(F.col("again") + 1).alias("n")).where("n > 1").select("anchor")
+    of_text = (anchors.join(repeated, "anchor").groupBy(id_col).agg(F.collect_list("anchor").alias("_anchors"))
+               .join(copies.withColumnRenamed("id", id_col), id_col, "left_anti"))
+    texts = packed_texts(df.where(F.col(id_col).isNotNull()), id_col, text_col)
     kinds = [StructField("head", LongType()), StructField("tail", LongType()),
              StructField("id", df.schema[id_col].dataType), StructField("start", LongType())]
     order = ["head", "tail", "id", "start"]
@@ -151,13 +180,12 @@ def remove_repeats(df: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
     def run(batches):
         for batch in batches:
             kept, counts, removed = [], [], []
-            for text, starts in zip(batch.column(1).to_pylist(), batch.column(2)):
-                words = (text or b"").split()
+            for words, starts in zip(unpacked(batch.column(1)), batch.column(2)):
                 left = np.ones(len(words) + 1, bool)
                 if starts.is_valid:
                     steps = np.zeros(len(words) + 1, np.int64)
                     at = starts.values.to_numpy()
-                    at = at[at + window <= len(words)]
+                    at = np.arange(len(words) - window + 1) if at[0] == ALL else at[at + window <= len(words)]
                     np.add.at(steps, at, 1)
                     np.add.at(steps, at + window, -1)
                     left = steps.cumsum() == 0
@@ -168,8 +196,10 @@ def remove_repeats(df: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
                                               pa.array(kept, pa.string())], names=[id_col, "n_words", "n_removed", "kept"])
 
-    starts = repeated_windows(df, window, id_col, text_col).groupBy("id").agg(F.collect_list("start").alias("_starts"))
-    joined = df.select(F.col(id_col), F.col(text_col).cast("binary").alias("_text")).join(starts, F.col(id_col) == F.col("id"), "left")
+    copies = stored(later_copies(df, id_col, text_col))
+    starts = (repeated_windows(df, copies, window, id_col, text_col).groupBy("id").agg(F.collect_list("start").alias("_starts"))
+              .union(copies.select("id", F.array(F.lit(ALL).cast("long")))))
+    joined = packed_texts(df, id_col, text_col).join(starts, F.col(id_col) == F.col("id"), "left")
     return joined.select(id_col, "_text", "_starts").mapInArrow(run, StructType([
         StructField(id_col, df.schema[id_col].dataType), StructField("n_words", LongType()), StructField("n_removed", LongType()),
         StructField("kept", StringType())]))
