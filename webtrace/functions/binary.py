@@ -35,10 +35,17 @@ def is_gzip(content) -> Column:
 def _gunzip_one(b):
     if b is None:
         return None
-    try:
-        return zlib.decompress(bytes(b), 16 + zlib.MAX_WBITS)
-    except zlib.error:
-        return None
+    out, rest = [], bytes(b)
+    while rest.startswith(b"\x1f\x8b"):  # a file may hold several members, one after the other
+        member = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        try:
+            out.append(member.decompress(rest))
+        except zlib.error:
+            return None
+        if not member.eof:
+            return None
+        rest = member.unused_data
+    return b"".join(out)
 
 
 @F.pandas_udf(BinaryType())

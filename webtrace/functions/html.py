@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from webtrace.functions.text import py_strip
 
-_ATTRS = r"""(?:"[^"]*"|'[^']*'|[^'">])*"""
+# Possessive runs: they never backtrack, so texts and tags of any length match without deep recursion.
+_ATTRS = r"""(?:[^'">]++|"[^"]*+"|'[^']*+')*+"""
 # Raw-text elements, comments and their bodies (an unclosed one runs to the end of the page).
 COMMENT_RE = r"<!--.*?(?:-->|$)"
 SCRIPT_STYLE_RE = rf"<script\b{_ATTRS}>.*?(?:</script\s*>|$)|<style\b{_ATTRS}>.*?(?:</style\s*>|$)"
@@ -26,7 +27,7 @@ TEMPLATE_BLOCK_RE = rf"<template\b{_ATTRS}>.*?(?:</template\s*>|$)"
 # A start tag, end tag, doctype/declaration or processing instruction.
 TAG_RE = rf"<(?:[A-Za-z!?]|/[A-Za-z]){_ATTRS}>"
 # Text: anything up to the next '<' that starts markup.
-TEXT_RE = r"(?:[^<]|<(?![A-Za-z!?/]))+"
+TEXT_RE = r"(?:[^<]++|<(?![A-Za-z!?/]))++"
 # Lossless tokenisation used for rewriting: raw blocks, tags, text, and a stray '<'.
 TOKEN_RE = f"(?is){RAW_BLOCK_RE}|{TAG_RE}|{TEXT_RE}|<"
 # Everything that separates text nodes when extracting visible text (templates are hidden).

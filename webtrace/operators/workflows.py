@@ -93,11 +93,14 @@ def parse_workflows(files: DataFrame, path_col: str = "path", body_col: str = "b
     steps_v = F.try_variant_get(doc, "$.steps", "variant")
     steps_arr = F.try_variant_get(steps_v, "$", "array<variant>")
     ordered = F.from_json(F.col(body_col), _STEPS)["steps"]
+    # One entry that is not an object makes that result null; then each entry is read by itself, and such a one is null.
+    single = F.transform(steps_arr, lambda v: F.try_variant_get(v, "$", "map<string,variant>"))
     base = files.select(
         F.col(path_col).alias("path"), is_obj.alias("_obj"),
         F.when(is_obj, _str(name)).alias("name"),
         F.when(is_obj, F.size(steps_arr)).cast("int").alias("n_steps"),
-        F.when(is_obj & steps_arr.isNotNull(), ordered).alias("steps"))
+        F.when(is_obj & steps_arr.isNotNull(),
+               F.when(F.size(ordered) == F.size(steps_arr), ordered).otherwise(single)).alias("steps"))
     name_ok = F.coalesce(F.col("name") != "", F.lit(False))
     steps_ok = F.coalesce(F.col("n_steps") > 0, F.lit(False))
     step_errors = F.transform(F.coalesce(F.col("steps"), F.array().cast("array<map<string,variant>>")),

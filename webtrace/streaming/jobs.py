@@ -21,15 +21,15 @@ from webtrace.sources import artifacts, records, tables
 def listing_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A table read as a stream of arriving Parquet files (oldest first).
 
-    Every file of ``data_dir`` named ``<table>.parquet`` or ``<table>-<anything>.parquet`` is part of
-    the stream, so new parts of a table can land beside the first one.
+    Every file or folder of part files in ``data_dir`` named ``<table>.parquet`` or
+    ``<table>-<anything>.parquet`` belongs to the stream, so new parts of a table can land in its folder or
+    beside it.
     """
     schema = spark.read.parquet(tables.table_path(data_dir, table)).schema
-    reader = (spark.readStream.schema(schema).option("latestFirst", "false")
-              .option("pathGlobFilter", f"{table}{{,-*}}.parquet"))
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    return reader.parquet(os.path.join(data_dir, f"{table}{{,-*}}.parquet"))
 
 
 def _run(stream_writer, checkpoint: str) -> None:
@@ -114,18 +114,16 @@ def stats_entries(steps: DataFrame) -> DataFrame:
 
 
 def stream_stats(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                 dedup_delay: str = "7 days", max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Statistics kept up to date over the step log stream (exact repeats counted once).
 
-    Repeats are identical rows, including their arrival time, so duplicates are dropped within a
-    watermark on arrival time (``landed_at``) and the dedup state stays bounded. Rows must reach the
-    stream roughly in arrival order: a row whose arrival time is more than ``dedup_delay`` behind the
-    latest one seen is treated as late and not counted.
+    Parts may arrive in any order and any time after each other. To know repeats whenever they come, the
+    state keeps a digest of every distinct row, 32 bytes each.
     """
     work = work_dir or scratch_path(spark, "stream-stats")
     out = os.path.join(work, "stats")
     steps = listing_stream(spark, data_dir, tables.STEP_LOG, max_files_per_trigger)
-    unique = steps.withWatermark("landed_at", dedup_delay).dropDuplicatesWithinWatermark()
+    unique = steps.withColumn("_row", F.md5(F.to_json(F.struct(*steps.columns)))).dropDuplicates(["_row"])
     counts = stats_entries(unique).groupBy("metric", "key").agg(F.count(F.lit(1)).alias("value"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
