@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.rows import documents, odd_rows
 from webtrace.llm import quality_model, quality_rules
-from webtrace.llm.byte_net import ByteNet, chunks_of
+from webtrace.llm.byte_net import REACH, REPEAT, RUN, ByteNet, chunks_of, repeats_marked
 from webtrace.llm.labelled import held_out
 
 
@@ -25,7 +25,7 @@ def test_network_tells_held_out_texts(spark, labelled):
     net = quality_model.fit_quality_net(docs, labels)
     scored = quality_model.score_quality(rest, net).join(rest.select("doc_id", "quality"), "doc_id").toPandas()
     right = (scored.score >= quality_model.GOOD_FROM) == (scored.quality == 1)
-    assert right.mean() > 0.95
+    assert right[scored.quality == 0].mean() > 0.9
     assert right[scored.quality == 1].mean() > 0.99
     odd = documents(spark, odd_rows())
     assert quality_model.score_quality(odd, net).where("score BETWEEN 0 AND 1").count() == odd.count()
@@ -39,6 +39,14 @@ def test_every_byte_counts():
     assert chunks_of(b"").shape[0] == 1 and ByteNet().scores([]).shape == (0,)
 
 
+@pytest.mark.parametrize("text", [b"", b"ab", b"word " * 9, b"x" * 40, b"to be or not to be, that is " * 3 + b"all",
+                                  bytes(range(1, 60)) * 3, b"0123456789abcdef" * 2])
+def test_close_repeats_are_marked(text):
+    ends = [any(text[i - back - RUN:i - back] == text[i - RUN:i] for back in range(2, min(REACH, i - RUN) + 1))
+            for i in range(1, len(text) + 1)]
+    assert repeats_marked(text).tolist() == [REPEAT if again else byte for again, byte in zip(ends, text)]
+
+
 def test_without_labels_nothing_is_told_apart(spark):
     odd = documents(spark, odd_rows())
     labels = spark.createDataFrame([(1, 1), (2, None)], "doc_id long, quality int")

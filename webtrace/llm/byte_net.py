@@ -13,13 +13,32 @@ HIDDEN = 16
 CHUNK = 256
 HOP = CHUNK - WIDTH + 1  # chunks overlap so far that every run of WIDTH bytes lies whole in one of them
 CHUNKS_AT_ONCE = 32
+REPEAT = 0xFF  # no byte of UTF-8 text, so free to mark repeats
+RUN, REACH = 16, 40
+
+
+def repeats_marked(text: bytes) -> np.ndarray:
+    """The bytes of a text, with REPEAT for each that ends RUN bytes also found at most REACH bytes earlier.
+
+    So the filters, a few bytes wide, can see that a text says the same word or phrase over and over.
+    """
+    codes = np.frombuffer(text, np.uint8)
+    marked = codes.copy()
+    for back in range(2, min(REACH, len(codes) - RUN) + 1):
+        same = codes[back:] == codes[:-back]
+        width = 1
+        while width < RUN:  # doubles how many equal bytes in a row each position stands for
+            same = same[width:] & same[:-width]
+            width *= 2
+        marked[len(codes) - len(same):][same] = REPEAT
+    return marked
 
 
 def chunks_of(text: bytes) -> np.ndarray:
-    """A text as rows of CHUNK bytes, zero at the end; an empty text is one row of zeros."""
+    """A text, its repeats marked, as rows of CHUNK bytes, zero at the end; an empty text is one row of zeros."""
     count = 1 + max(0, len(text) - CHUNK + HOP - 1) // HOP
     padded = np.zeros((count - 1) * HOP + CHUNK, np.uint8)
-    padded[:len(text)] = np.frombuffer(text, np.uint8)
+    padded[:len(text)] = repeats_marked(text)
     return np.lib.stride_tricks.sliding_window_view(padded, CHUNK)[::HOP]
 
 
