@@ -61,6 +61,10 @@ def test_disguised_spans_lie_where_they_stand(kind, hidden):
     assert len(spans) == 1 and hidden in found or (kind == "email" and found and hidden.startswith("ja​"))
 
 
+def test_parts_of_an_address_may_have_many_zeros():
+    assert pii_spans.personal_data(b"0" * 6000 + b"1.2.3.4")[0] == [("ip", 0, 6007)]
+
+
 def test_clean_text_stays_clean():
     for text in ["We met at noon. Dot was there, one or two three times.", "Привет, мир", "Look at the dot on it", "a [at] b"]:
         assert pii_spans.personal_data(text.encode()) == ([], [])

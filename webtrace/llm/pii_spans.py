@@ -49,7 +49,8 @@ def passes_luhn(digits: bytes) -> bool:
 def identifiers(text: bytes) -> list[Span]:
     """Identifiers written plainly, in bytes, by kind and then by start."""
     found = [("email", *span) for span in emails(text)]
-    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip(b"0")) < 4 and int(p) < 256 for p in m[0].split(b"."))]
+    found += [("ip", *m.span()) for m in IP.finditer(text)
+              if all(len(p) < 4 and int(p or b"0") < 256 for p in (part.lstrip(b"0") for part in m[0].split(b".")))]
     found += [("card", *m.span()) for m in CARD.finditer(text)
               if m.end() - m.start() >= 13 and 13 <= len(d := digits_of(m[0])) <= 19 and passes_luhn(d)]
     found += [("phone", *m.span()) for m in PHONE.finditer(text) if 9 <= len(digits_of(m[0])) <= 15]
