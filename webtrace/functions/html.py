@@ -111,6 +111,28 @@ def is_text_token(tok: Column) -> Column:
     return ~tok.rlike(r"^<(?:[A-Za-z!?]|/[A-Za-z])")
 
 
+_VOID_TAGS = ("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr")
+
+
+def texts_in_templates(html: Column, toks: Column) -> Column:
+    """Positions (from 0) of the text tokens of a page whose parent element is a ``template``."""
+    def step(state: Column, item: Column) -> Column:
+        tok, opened, inside = item["tok"], state["opened"], state["inside"]
+        tag = F.lower(F.regexp_extract(tok, r"^</?([A-Za-z][^\s/>]*)", 1))
+        rest = F.slice(opened, F.array_position(opened, tag).cast("int") + 1, F.size(opened))
+        return F.struct(
+            F.when(tag.isin("", "script", "style", *_VOID_TAGS), opened)
+            .when(tok.startswith("</"), F.when(F.array_contains(opened, tag), rest).otherwise(opened))
+            .otherwise(F.concat(F.array(tag), opened)).alias("opened"),
+            F.when(is_text_token(tok) & F.coalesce(F.get(opened, F.lit(0)) == "template", F.lit(False)),
+                   F.concat(inside, F.array(item["i"]))).otherwise(inside).alias("inside"))
+
+    none = F.array().cast("array<int>")
+    items = F.transform(toks, lambda tok, i: F.struct(tok.alias("tok"), i.alias("i")))
+    start = F.struct(F.array().cast("array<string>").alias("opened"), none.alias("inside"))
+    return F.when(html.rlike(r"(?i)<template\b"), F.aggregate(items, start, step)["inside"]).otherwise(none)
+
+
 def tag_attr(tag: Column, name: str) -> Column:
     """Raw value of attribute ``name`` in a start tag (quotes removed, entities kept); null if absent."""
     pat = rf"""(?is)^<[A-Za-z][^\s/>]*(?:\s+{_ATTR_PAIR})*?\s+{name}\s*=\s*("([^"]*)"|'([^']*)'|([^\s"'>]+))"""

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from webtrace.operators import filters as flt
 from webtrace.operators import formatting as fmt
-from webtrace.operators import pages, split, stats
+from webtrace.operators import pages, pii, split, stats
 from webtrace.plans import common
+from webtrace.session import checkpointed
 from webtrace.sinks import writers
 from webtrace.sources import records
 
@@ -165,26 +166,30 @@ def html_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 RECORD_ID = ("path", "position")
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def _record_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each valid record was read and its step, parsed once for the passes of a split."""
     recs = common.valid_file_records(spark, data_dir, keep=RECORD_ID)
-    return recs.select(*RECORD_ID, "step_id", "session_id", fmt.record_json().alias("line"))
+    return checkpointed(recs.select(*RECORD_ID, "step_id"))
 
 
 def split_exact(spark: SparkSession, data_dir: str, train: float = 0.8, validation: float = 0.1,
                 test: float = 0.1, seed=42) -> DataFrame:
-    out = split.split_exact(_lines(spark, data_dir), train, validation, test, seed=seed, id_cols=list(RECORD_ID))
+    out = split.split_exact(_record_ids(spark, data_dir), train, validation, test, seed=seed, id_cols=list(RECORD_ID))
     return out.select("step_id", "split")
 
 
 def split_two_way(spark: SparkSession, data_dir: str, train_split: float = 0.9, seed=42) -> DataFrame:
-    out = split.split_two_way(_lines(spark, data_dir), train_split, seed=seed, id_cols=list(RECORD_ID))
+    out = split.split_two_way(_record_ids(spark, data_dir), train_split, seed=seed, id_cols=list(RECORD_ID))
     return out.select("step_id", "split")
 
 
 def build_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                   include_images: bool = False, train_split: float = 0.9, filter_options: dict | None = None,
-                  seed=42) -> DataFrame:
-    """Load -> validate -> filter -> split -> JSON lines (+ statistics).
+                  seed=42, filters=(), redact: bool = False, include_text: bool = False) -> DataFrame:
+    """Load -> validate -> filter -> redact -> split -> JSON lines (+ statistics).
+
+    ``filters`` adds predicates to the filter options: Columns, SQL text or Python functions of a record.
+    ``redact`` replaces personal data in the records, ``include_text`` adds their training text to the lines.
 
     Returns (step_id, session_id, split, line). With ``output_dir``: ``train.jsonl`` and
     ``validation.jsonl`` folders (only non-empty ones), ``dataset_stats.json`` over the kept records
@@ -193,9 +198,13 @@ def build_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = N
     files = common.record_files(spark, data_dir)
     elements = records.record_file_elements(files)
     recs = records.valid_records(elements, keep=RECORD_ID)
-    kept = flt.apply_filters(recs, flt.predicates_from_options(filter_options))
-    lines = kept.select(*RECORD_ID, "step_id", "session_id", fmt.record_json(include_images).alias("line"),
-                        F.col("action.type").alias("_type"), F.col("url").alias("_url"))
+    kept = flt.apply_filters(recs, [*flt.predicates_from_options(filter_options), *filters])
+    if redact:
+        kept = pii.scrub_record_fields(kept)
+    # Counting, ranking, writing and the statistics pass over the lines; the records are parsed once for them.
+    lines = checkpointed(kept.select(
+        *RECORD_ID, "step_id", "session_id", fmt.record_json(include_images, include_text).alias("line"),
+        F.col("action.type").alias("_type"), F.col("url").alias("_url")))
     out = split.split_two_way(lines.select(*RECORD_ID, "step_id", "session_id", "line"), train_split, seed=seed,
                               id_cols=list(RECORD_ID))
     out = out.select("step_id", "session_id", "split", "line")

@@ -12,6 +12,7 @@ from webtrace.functions.urls import netloc
 from webtrace.operators import pages, pii
 from webtrace.operators.ordering import ordered_scan
 from webtrace.plans import common
+from webtrace.session import checkpointed
 from webtrace.sinks import writers
 
 
@@ -30,7 +31,7 @@ def _text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_previous(spark: SparkSession, data_dir: str, threshold: float) -> DataFrame:
-    steps = _text_lengths(spark, data_dir)
+    steps = checkpointed(_text_lengths(spark, data_dir))  # ordering passes over its input twice
     scanned = ordered_scan(steps, ["session_id"], ["_ts", "step_id"], carry_cols=["n_chars", "step_id"],
                            rank_col="step_no")
     return scanned.withColumn("significant", pages.is_significant_change(

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time, adaptive execution (partition coalescing and
 # skew-join splitting at runtime) and Arrow for the few pandas UDFs.
@@ -37,6 +39,19 @@ def get_session(master: str | None = None, app_name: str = "webtrace",
     return spark
 
 
+@contextmanager
+def sql_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change SQL settings for the DataFrames that are declared in a ``with`` block, then put them back."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, or the default parallelism when it is not a number
     (some platforms set it to 'auto')."""
@@ -67,6 +82,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the checkpoint folder, for jobs that pass over it several times."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new sub-folder of the checkpoint folder for a job's intermediate table or stream state."""
     base = checkpoint_dir(spark)

@@ -51,6 +51,14 @@ _INT_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 _INTEGRAL_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
 
 
+def _last_key_wins(df: DataFrame) -> None:
+    """Let the last value of a key count that a JSON object repeats; by default Spark rejects the whole text.
+
+    Spark reads this session setting when a query runs, so it stays set.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _get(v: Column, path: str, type_: str = "variant") -> Column:
     return F.try_variant_get(v, path, type_)
 
@@ -151,6 +159,7 @@ def record_file_elements(files: DataFrame, path_col: str = "path", body_col: str
     Columns: path, position (null for a file-level row), element (VARIANT), errors, valid, reason,
     step_id (as given, text).
     """
+    _last_key_wins(files)
     json_files = files.where(F.col(path_col).endswith(".json")).select(
         F.col(path_col).alias("path"), F.try_parse_json(F.col(body_col)).alias("doc"))
     as_list = F.try_variant_get(F.col("doc"), "$", "array<variant>")
@@ -205,6 +214,7 @@ def step_record_files(files: DataFrame) -> DataFrame:
 
     Columns: path, session_dir, step_dir, element (VARIANT), errors, valid, reason, step_id.
     """
+    _last_key_wins(files)
     actions = files.where(file_name(F.col("path")) == "action.json").select(
         "path", session_of(F.col("path")).alias("session_dir"), step_of(F.col("path")).alias("step_dir"),
         F.try_parse_json(utf8_text(F.col("content"))).alias("element"))
