@@ -70,5 +70,22 @@ def test_one_of_each_group_stays(spark):
     assert sorted((r.doc_id for r in kept.collect()), key=repr) == sorted(groups, key=repr)
 
 
+@pytest.mark.parametrize("broadcast", ["-1", "10m"])
+def test_texts_without_an_id_of_their_own_stay(spark, broadcast):
+    """Different texts without an id or under one id are different documents; equal ones are not."""
+    texts = [" ".join(f"{word}{i}" for i in range(40)) for word in ("stone", "river", "green", "under", "seven")]
+    rows = [(None, texts[0], "a"), (None, texts[1], "a"), (None, texts[1], "a"), (7, texts[2], "a"), (7, texts[3], "a"),
+            (7, texts[3], "a"), (None, texts[4], "a"), (8, texts[4], "a"), (None, None, "a"), (None, "", "a")]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        kept = [(r.doc_id, r.text) for r in simhash.keep_one_of_each(documents(spark, rows)).collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(((i, t) for i, t in kept if t), key=repr) == sorted(
+        [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4])], key=repr)
+    assert len(kept) == 6
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicates(documents(spark, [])).collect() == []

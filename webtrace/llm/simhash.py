@@ -94,8 +94,14 @@ def keep_one_of_each(df: DataFrame, shingle_words: int = 3, max_distance: int =
                      text_col: str = "text") -> DataFrame:
     """The rows of ``df`` without near duplicates: of each group the document with the smallest id stays.
 
-    Rows with equal ids, or with none, are one document; one of them stays.
+    Ids need not be unique: of several texts with a group's smallest id, or of a group without ids,
+    one fixed text stays. Documents of different groups never displace each other.
     """
-    groups = near_duplicates(df, shingle_words, max_distance, id_col, text_col)
+    text = F.col(text_col)
+    # Two hashes with different seeds tell the texts under one id, or under none, apart.
+    row = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"),
+                   F.xxhash64(text).alias("hash"), F.xxhash64(F.lit(1), text).alias("other_hash"))
+    marked = df.withColumn("_row", row)
+    groups = near_duplicates(marked, shingle_words, max_distance, "_row", text_col)
     firsts = groups.select(F.col("component_id").alias("_first")).distinct()
-    return df.join(firsts, df[id_col].eqNullSafe(firsts["_first"]), "left_semi").dropDuplicates([id_col])
+    return marked.join(firsts, F.col("_row") == F.col("_first"), "left_semi").dropDuplicates(["_row"]).drop("_row")
