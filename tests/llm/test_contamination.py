@@ -31,3 +31,18 @@ def test_leaks(spark, most_broadcast):
     assert kept.columns == df.columns and kept.count() == len(rows) - 3
     assert contamination.find_leaks(documents(spark, []), items).collect() == []
     assert contamination.find_leaks(df, items.limit(0)).collect() == []
+
+
+def test_names_that_open_sentences_and_copies_in_any_case(spark):
+    tom = "Tom has 3 apples. Tom buys 5 more. How many apples does Tom have?"
+    haus = "Der Bauer Karl bringt 12 Eier zum Markt und verkauft dort 7 Eier an seine Nachbarin Berta."
+    rows = [
+        (1, tom.replace("Tom", "Ann").replace("3", "8").replace("5", "21"), "a"),
+        (2, f"so it goes: {tom.lower()} and on", "a"), (3, tom.upper(), "a"), (4, tom.title(), "a"),
+        (5, haus.lower(), "a"), (6, haus.replace("Karl", "Otto").replace("12", "30"), "a"),
+        (7, "Ann has 8 pears. Bob sells 2 more. How many pears does Eve want?", "a"),
+        (8, tom.lower().replace("3", "8"), "a"),
+    ]
+    items = spark.createDataFrame([(1, tom), (2, haus)], "item_id long, text string")
+    found = contamination.find_leaks(documents(spark, rows), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 2), (6, 2), (8, 1)]

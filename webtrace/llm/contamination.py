@@ -12,7 +12,8 @@ from webtrace.llm.tables import stored
 LEAST_SHARE = 0.8
 MOST_BROADCAST = 250_000  # windows of benchmark items, some 20 MB in memory
 
-MARK = "\x01"
+# Marks before words: numbers, capitalised words inside a sentence, other capitalised words, units after a number.
+NUMBER, NAME, OPENING, UNIT = MARKS = "\x01\x02\x03\x04"
 WINDOW = 5
 UNITS = ("mm", "cm", "m", "km", "g", "kg", "mg", "l", "ml", "s", "ms", "h", "min", "percent", "inch", "inches", "feet",
          "miles", "pounds", "dollars", "euros", "cents", "seconds", "minutes", "hours", "days", "weeks", "months", "years",
@@ -24,40 +25,45 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def template_word(words: Column, i: Column) -> Column:
-    """A word as it stands in a template: a typed placeholder for a number, a unit after one, or a name."""
-    word = F.get(words, i)
-    number = F.lit(rf"^{MARK}\p{{N}}")
-    return (F.when(word.startswith(MARK), F.when(F.regexp_like(word, number), "<number>").otherwise("<name>"))
-            .when(word.isin(*UNITS) & F.regexp_like(F.get(words, i - 1), number), "<unit>").otherwise(word))
+def marked_text(text: Column) -> Column:
+    """A text in lower case, with marks before its numbers, capitalised words and units."""
+    for pattern, mark in ((r"(?=\p{N})(?<![\p{L}\p{N}])", NUMBER), (r"(?=\p{Lu}\p{Ll})(?<=[\p{L}\p{N},;]\s)", NAME),
+                          (rf"(?=\p{{Lu}}\p{{Ll}})(?<![\p{{L}}\p{{N}}{NAME}])", OPENING)):
+        text = F.regexp_replace(text, pattern, mark)
+    unit = rf"({NUMBER}[\p{{L}}\p{{N}}]++[^\p{{L}}\p{{N}}{MARKS}]++)(?=(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}]))"
+    return F.regexp_replace(F.lower(text), unit, f"$1{UNIT}")
 
 
 def template_windows(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Every five words in a row: ``id``, ``place`` in the text, ``template`` (a hash) and ``words`` (null if the
-    text has no numbers or names).
+    """Every five words in a row: ``id``, ``place`` in the text, ``words`` with their marks, and three templates (hashes).
 
-    Words are runs of letters and digits, in lower case; a mark stands before each that is a number or a name, that is a
-    capitalised word inside a sentence.
+    Words are runs of letters and digits, in lower case. In all templates numbers and units are placeholders.
+    A capitalised word inside a sentence is a name, one that opens a sentence may be one: ``usual`` has
+    placeholders for the former, ``open`` for both, and ``plain``, which fits copies in any case, for neither.
     """
-    value = r"(?=[\p{Lu}\p{N}])(?:(?<![\p{L}\p{N}])(?=\p{N})|(?<=[\p{L}\p{N},;]\s)(?=\p{Lu}\p{Ll}))"
-
-    def windows(words: Column, templates: Column, marked: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(templates) - WINDOW)
-        return F.when(F.size(templates) >= WINDOW, F.transform(starts, lambda i: F.struct(
-            F.xxhash64(*[F.get(templates, i + j) for j in range(WINDOW)]).alias("template"),
-            F.when(marked, F.slice(words, i + 1, WINDOW)).alias("words"))))
-
-    def of_text(text: Column) -> Column:
-        return let(text.contains(MARK), lambda marked: let(
-            F.array_remove(F.split(text, rf"[^\p{{L}}\p{{N}}{MARK}]+"), ""), lambda words: let(
-                F.when(marked, F.transform(words, lambda _, i: F.xxhash64(template_word(words, i))))
-                .otherwise(F.transform(words, lambda word: F.xxhash64(word))),
-                lambda templates: windows(words, templates, marked))))
-
-    found = let(F.lower(F.regexp_replace(text_col, value, MARK)), of_text)
+    def words(text: Column, placeholders: str = "", bare: str = "") -> Column:
+        if placeholders:
+            text = F.regexp_replace(text, rf"(?<=[{placeholders}])[\p{{L}}\p{{N}}]++", "")
+        text = F.translate(text, OPENING + bare, NAME if OPENING in placeholders else "") if placeholders else text
+        return F.array_remove(F.split(text, rf"[^\p{{L}}\p{{N}}{MARKS}]+"), "")
+
+    def windows(forms: Column) -> Column:
+        def window(i: Column) -> Column:
+            return F.struct(F.slice(forms["words"], i + 1, WINDOW).alias("words"), *[
+                F.xxhash64(F.slice(forms[form], i + 1, WINDOW)).alias(form) for form in ("usual", "open", "plain")])
+        count = F.size(forms["words"])
+        return F.when(count >= WINDOW, F.transform(F.sequence(F.lit(0), count - WINDOW), window))
+
+    found = let(marked_text(F.col(text_col)), lambda text: let(F.struct(
+        words(text).alias("words"), words(text, NUMBER + UNIT + NAME).alias("usual"), words(text, MARKS).alias("open"),
+        words(text, NUMBER + UNIT, bare=NAME).alias("plain")), windows))
     return df.select(F.col(id_col).alias("id"), F.posexplode(found).alias("place", "window")).select("id", "place", "window.*")
 
 
+def has_mark(word: Column, marks: str) -> Column:
+    return F.substring(word, 1, 1).isin(*marks)
+
+
 def find_leaks(df: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE, id_col: str = "doc_id",
                text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text",
                most_broadcast: int = MOST_BROADCAST) -> DataFrame:
@@ -73,19 +79,30 @@ def find_leaks(df: DataFrame, benchmark: DataFrame, least_share: float = LEAST_S
     Windows that are all placeholders do not count. Null and empty texts and items of fewer than five words
     hold and match nothing; repeated rows count once.
     """
-    literal = F.col("words").isNull() | F.exists("words", lambda w: ~w.startswith(MARK))
-    items = stored(template_windows(benchmark, item_id_col, item_text_col).where(literal).select(
-        F.col("id").alias("item"), F.col("place").alias("item_place"), F.col("words").alias("item_words"), "template").distinct())
-    sizes = items.groupBy("item").agg(F.count_distinct("template").alias("windows"))
+    def literal(placeholders: str) -> Column:
+        return F.exists("words", lambda w: ~has_mark(w, placeholders))
+
+    items = stored(template_windows(benchmark, item_id_col, item_text_col).where(literal(NUMBER + NAME)).select(
+        F.col("id").alias("item"), F.col("place").alias("item_place"), F.col("words").alias("item_words"), F.col("usual").alias("window"),
+        F.explode(F.array_distinct(F.array_compact(F.array("usual", F.when(literal(NUMBER + NAME + OPENING), F.col("open")), "plain"))))
+        .alias("template")).distinct())
+    sizes = items.groupBy("item").agg(F.count_distinct("window").alias("windows"))
     wanted = F.broadcast(items) if items.count() <= most_broadcast else items
-    values = F.filter(F.arrays_zip(F.col("item_words").alias("of_item"), F.col("words").alias("of_text")),
-                      lambda p: p["of_item"].startswith(MARK) | (p["of_item"] != p["of_text"]))
-    met = template_windows(df, id_col, text_col).join(wanted, "template").withColumn("values", values)
+    # What opens a sentence is no sure name: "Tom buys" may have become "She buys", while Tom is Ann elsewhere.
+    sure = F.filter(F.arrays_zip(F.col("item_words").alias("of_item"), F.col("words").alias("of_text")),
+                    lambda p: ~has_mark(p["of_item"], OPENING) & ~has_mark(p["of_text"], OPENING))
+    bare = F.transform(sure, lambda p: F.struct(has_mark(p["of_item"], NUMBER + NAME).alias("value"), F.ltrim(
+        p["of_item"], F.lit(MARKS)).alias("of_item"), F.ltrim(p["of_text"], F.lit(MARKS)).alias("of_text")))
+    values = F.transform(F.filter(bare, lambda p: p["value"] | (p["of_item"] != p["of_text"])),
+                         lambda p: F.struct(p["of_item"].alias("of_item"), p["of_text"].alias("of_text")))
+    looked_up = template_windows(df, id_col, text_col).select(
+        "id", "place", "words", F.explode(F.array_distinct(F.array("usual", "open", "plain"))).alias("template"))
+    met = looked_up.join(wanted, "template").withColumn("values", values)
     offsets = met.groupBy("id", "item", (F.col("place") - F.col("item_place")).alias("offset")).agg(
-        F.collect_set("template").alias("templates"), F.array_distinct(F.flatten(F.collect_set("values"))).alias("pairs"))
+        F.collect_set("window").alias("found"), F.array_distinct(F.flatten(F.collect_set("values"))).alias("pairs"))
     consistent = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["of_item"])))
     held = offsets.where(consistent).groupBy("id", "item").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("templates")))).alias("found"))
+        F.size(F.array_distinct(F.flatten(F.collect_set("found")))).alias("found"))
     return (held.join(sizes, "item").withColumn("share", F.col("found") / F.col("windows")).where(F.col("share") >= least_share)
             .select(F.col("id").alias(id_col), F.col("item").alias(item_id_col), "share"))
 
