@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import html
+import re
 from collections.abc import Sequence
+from html.entities import html5
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +16,11 @@ from webtrace.llm.tables import stored
 
 ATTRIBUTE = r"""\s*=\s*["']?([^"'\s>]+)"""
 CANONICAL = r"""(?i)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*?\bhref""" + ATTRIBUTE
+BASE = r"""(?i)<base\b[^>]*?\bhref""" + ATTRIBUTE
 REFRESH = r"""(?i)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*?\burl""" + ATTRIBUTE
 
+REFERENCE = re.compile("&(?:(#[0-9]+;?|#[xX][0-9a-fA-F]+;?)|([A-Za-z][A-Za-z0-9]*(?:;|(?![A-Za-z0-9=]))))")
+
 
 class UrlRule(NamedTuple):
     """Allow or block a host with all its subdomains, from a path on."""
@@ -49,16 +55,48 @@ def page_address(url: Column) -> Column:
     return F.concat(url_host(url), F.regexp_replace(url_path(url), "^$", "/"), query)
 
 
+def decoded(value: str) -> str:
+    """An attribute's value without character references; in ``?a=1&copy=2`` there is none."""
+    return REFERENCE.sub(lambda m: html.unescape(m[0]) if m[1] else html5.get(m[2], m[0]), value)
+
+
+def resolved(page: str, target: str) -> str | None:
+    """The whole URL of a link target on a page; none for one that is no page, such as ``mailto:``."""
+    if scheme := re.match("[A-Za-z][A-Za-z0-9+.-]*:(//)?", target):
+        return target if scheme[1] else None
+    if target.startswith("//"):
+        return "http:" + target
+    host, path, query = re.match(r"(?s)(.*?://[^/?#]*)([^?#]*)([^#]*)", page).groups()
+    to, to_query = re.match(r"(?s)([^?#]*)([^#]*)", target).groups()
+    if not to:
+        return host + path + (to_query or query)
+    segments = (to if to.startswith("/") else path[:path.rfind("/") + 1] + to).removeprefix("/").split("/")
+    kept = []
+    for segment in segments:
+        if segment == "..":
+            del kept[-1:]
+        elif segment != ".":
+            kept.append(segment)
+    if segments[-1] in (".", ".."):
+        kept.append("")
+    return f"{host}/{'/'.join(kept)}{to_query}"
+
+
+def link_target(page: str, base: str, target: str) -> str | None:
+    """Where a link on a page leads, by the page's ``<base>`` if it has one."""
+    return resolved(base and resolved(page, decoded(base)) or page, decoded(target))
+
+
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Links ``a``, ``b`` between the addresses of pages and those that they redirect to or name as canonical.
 
-    A target may be a whole URL, or one without scheme or host; others are left out.
+    Targets may have character references and be relative to the page.
     """
     targets = F.filter(F.array(*[F.regexp_extract(html_col, p, 1) for p in (CANONICAL, REFRESH)]), lambda t: t != "")
-    found = pages.where(F.col(url_col).contains("://")).select(F.col(url_col).alias("_url"), F.explode(targets).alias("_to"))
-    whole = (F.when(F.col("_to").contains("://"), F.col("_to")).when(F.col("_to").startswith("//"), F.concat(F.lit("http:"), "_to"))
-             .when(F.col("_to").startswith("/"), F.concat(F.lit("http://"), url_host(F.col("_url")), "_to")))
-    return found.select(page_address(F.col("_url")).alias("a"), page_address(whole).alias("b")).where("b IS NOT NULL").distinct()
+    found = pages.where(F.col(url_col).contains("://")).select(
+        F.col(url_col).alias("_url"), F.regexp_extract(html_col, BASE, 1).alias("_base"), F.explode(targets).alias("_to"))
+    whole = found.select("_url", F.udf(link_target, "string")("_url", "_base", "_to").alias("_to")).where("_to IS NOT NULL")
+    return whole.select(page_address(F.col("_url")).alias("a"), page_address(F.col("_to")).alias("b")).distinct()
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], links: DataFrame | None = None, id_col: str = "page_id",
