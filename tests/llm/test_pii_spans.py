@@ -61,6 +61,16 @@ def test_disguised_spans_lie_where_they_stand(kind, hidden):
     assert len(spans) == 1 and hidden in found or (kind == "email" and found and hidden.startswith("ja​"))
 
 
+@pytest.mark.parametrize("kind, hidden", [
+    ("card", "4111 1111 1111 11 one one"), ("card", "4111 1111 1111 111 one"), ("phone", "+1 555 010 nine 9 nine 9"),
+    ("phone", "plus one (555) 010-9999"), ("ip", "10.0.0.seven"), ("email", "jane\xa0at\xa0mail\xa0dot\xa0com"),
+])
+def test_disguises_are_found_in_texts_without_other_signs(kind, hidden):
+    text = f"Note: {hidden}, nothing else"
+    plain, spans = pii_spans.personal_data(text.encode())
+    assert [(k, text[start:end]) for k, start, end in spans if k == kind and (k, start, end) not in plain] == [(kind, hidden)]
+
+
 def test_parts_of_an_address_may_have_many_zeros():
     assert pii_spans.personal_data(b"0" * 6000 + b"1.2.3.4")[0] == [("ip", 0, 6007)]
 

@@ -111,12 +111,14 @@ STEPS: tuple[tuple[re.Pattern, Callable[[re.Match], str]], ...] = (
     (re.compile(rf"\b({DIGIT})\b(?:[\s-]{{1,3}}(?={DIGIT}\b))?", re.I), lambda m: str(DIGIT_WORDS.index(m[1].lower()))),
 )
 # A text needs the transducers only if one of these is in it: bytes of other scripts and of invisible, full-width
-# or styled characters, bracketed or spelled signs, spelled digits.
+# or styled characters, bracketed or spelled signs, a spelled digit next to another or to a written one.
+SPACE = rb"(?:[\s\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe3\x80\x80)"  # what \s matches in a string
+BETWEEN = rb"(?:" + SPACE + rb"|[().-])*+"  # what may stand between the digits of an identifier
 DISGUISES = tuple(map(re.compile, (
     rb"[\xcd-\xd4\xe2\xef\xf0]",
-    f"{OPEN}(?:{AT}|{DOT}){CLOSE}".encode(),
-    rb"dot\s",
-    f"{DIGIT}[\\s-]{{1,3}}{DIGIT}[\\s-]{{1,3}}{DIGIT}\\b".encode(),
+    f"{OPEN}(?:{AT}|{DOT}){CLOSE}".encode().replace(rb"\s", SPACE),
+    rb"dot" + SPACE,
+    rb"\b%b\b%b(?:[0-9]|%b\b)|[0-9]%b\b%b\b" % (DIGIT.encode(), BETWEEN, DIGIT.encode(), BETWEEN, DIGIT.encode()),
 )))
 
 
