@@ -67,8 +67,19 @@ DIGIT = "(?:" + "|".join(DIGIT_WORDS) + ")"
 AT, DOT = "(?:at|@|arroba)", "(?:dot|[.]|punto|punkt|point)"
 OPEN, CLOSE = r"\s{0,3}[\[({<]\s{0,3}", r"\s{0,3}[\])}>]\s{0,3}"
 LABEL = r"[A-Za-z0-9-]{1,63}"
-# Endings that make "name at host dot com" an address and not prose.
-SPELLED_END = r"(?:com|org|net|edu|gov|info|io|dev|app|co|eu|uk|de|fr|es|it|nl|example|test)\b"
+# Endings that make "name at host dot com" an address and not prose: those of countries and common generic ones.
+COUNTRIES = """ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bw by bz ca cc cd cf
+    cg ch ci ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr ga gd ge gf gg gh gi gl
+    gm gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu id ie il im in io iq ir is it je jm jo jp ke kg kh ki km kn kp kr kw ky kz la
+    lb lc li lk lr ls lt lu lv ly ma mc md me mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx my mz na nc ne nf ng ni nl no np nr
+    nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sk sl sm sn so sr ss st su sv sx
+    sy sz tc td tf tg th tj tk tl tm tn to tr tt tv tw tz ua ug uk us uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw""".split()
+GENERIC = """com org net edu gov mil int arpa info biz name pro aero coop museum jobs mobi travel tel asia cat post io dev app xyz
+    online site website store shop tech cloud blog email club agency digital wiki example test""".split()
+SPELLED_END = rf"(?:{'|'.join(COUNTRIES + GENERIC)})\b"
+# Endings that are words too: "at the dot in the middle" is prose.
+PROSE = (r"(?:the|an?|this|that|each|every|which|its?|his|her|my|your|our|their|one)\s+dot\s+"
+         r"(?:am|as|at|be|by|do|in|is|me|my|no|so|to|us|name|post|test|online)\b")
 
 
 @dataclass
@@ -104,9 +115,11 @@ STEPS: tuple[tuple[re.Pattern, Callable[[re.Match], str]], ...] = (
     (re.compile("[\U0001d400-\U0001d7ff]"), lambda m: unicodedata.normalize("NFKC", m[0])),
     (re.compile(OPEN + AT + CLOSE, re.I), lambda m: "@"),
     (re.compile(OPEN + DOT + CLOSE, re.I), lambda m: "."),
-    (re.compile(rf"(?<=[A-Za-z0-9])\s+at\s+(?={LABEL}\s+dot\s+(?:{LABEL}\s+dot\s+)*{SPELLED_END})", re.I), lambda m: "@"),
+    (re.compile(rf"(?<=[A-Za-z0-9])\s+at\s+(?!{PROSE})(?={LABEL}\s+dot\s+(?:{LABEL}\s+dot\s+)*{SPELLED_END})", re.I), lambda m: "@"),
     (re.compile(rf"(?<=[A-Za-z0-9])\s+dot\s+(?=(?:{LABEL}\s+dot\s+)*{SPELLED_END})|(?<=[0-9])\s+dot\s+(?=[0-9])", re.I),
      lambda m: "."),
+    # After a written @ any ending will do.
+    (re.compile(rf"(?<=[A-Za-z0-9._%+-])@{LABEL}(?:\s+dot\s+{LABEL})+", re.I), lambda m: re.sub(r"(?i)\s+dot\s+", ".", m[0])),
     (re.compile(rf"\bplus\s+(?={DIGIT}\b)", re.I), lambda m: "+"),
     (re.compile(rf"\b({DIGIT})\b(?:[\s-]{{1,3}}(?={DIGIT}\b))?", re.I), lambda m: str(DIGIT_WORDS.index(m[1].lower()))),
 )
