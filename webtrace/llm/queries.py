@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webtrace.llm import contamination, mixing, pii_spans, quality_model, quality_rules, repeats, secret_scan, sharding, simhash, url_rules
+from webtrace.llm import alignment, contamination, main_text, mixing, pii_spans, quality_model, quality_rules, repeats, secret_scan, sharding, simhash, url_rules
 from webtrace.llm.labelled import held_out
 from webtrace.llm.spans import as_text, of_kinds
 from webtrace.sources.tables import table_path
@@ -86,6 +86,18 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_rules.judge_urls(spark.read.parquet(table_path(data_dir, "pages")), URL_RULES)
 
 
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match on the bytes of every document, with a digest of their groups."""
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.align_tokens(documents(spark, data_dir)).select("doc_id", *alignment.COUNTS, groups.alias("groups_sha256"))
+
+
+def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page and its length."""
+    return (main_text.main_text(spark.read.parquet(table_path(data_dir, "pages")))
+            .withColumn("n_chars", F.length("text").cast("long")))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document, those that repeat earlier passages, and a digest of the rest."""
     return repeats.remove_repeats(documents(spark, data_dir)).select(
