@@ -87,6 +87,7 @@ class Tokenizers:
     def __init__(self, a_json: str, b_model: bytes):
         os.environ["RAYON_NUM_THREADS"] = "1"  # Spark runs a task on each core
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.a, self.b = Tokenizer.from_str(a_json), SentencePieceProcessor(model_proto=b_model)
@@ -98,6 +99,11 @@ class Tokenizers:
         pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(pieces)]
+        self.a_sizes, self.b_sizes = (np.array([len(t) for t in table], np.int64) for table in (self.a_bytes, self.b_bytes))
+        # Encodes as ``a`` does and faster, but fails on very long white space.
+        special = {t.content for t in self.a.get_added_tokens_decoder().values()}
+        ranks = {token: i for i, token in enumerate(self.a_bytes) if token and self.a.id_to_token(i) not in special}
+        self.fast_a = Encoding("a", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.by_words = not any(re.search("[^▁]▁", p) for p in pieces)
 
     def words(self, text: str) -> list[str]:
@@ -112,19 +118,46 @@ class Tokenizers:
             return [part[1:] for part in PART_START.split(" " + text)]
         return text.split(" ")
 
-    def encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Token numbers of a space and each word. Words whose bytes a tokenizer changes have none."""
-        a = [e.ids for e in self.a.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
-        b = self.b.encode(words, num_threads=1)
+    def encode(self, words: list[str]) -> tuple[list[str], Tokens, Tokens]:
+        """The words, in an order of its own, and the tokens of a space and each; words that a tokenizer changes have none.
+
+        Words without white space are encoded as one text.
+        """
+        plain = [w for w in words if w and not WHITE.search(w)] if self.by_words else []
+        text = " ".join(plain)
+        a, b = self.fast_a.encode_ordinary(" " + text) if plain else [], self.b.encode(text, num_threads=1)
+        given = (" " + text).encode() if plain else b""
+        if not b"".join([self.a_bytes[i] for i in a]) == given == b"".join([self.b_bytes[i] for i in b]):
+            plain, a, b = [], [], []
+        ends = np.cumsum(np.array([1 + len(w.encode()) for w in plain], np.int64))
+        a, b = (Tokens(np.array(ids, np.int64), np.searchsorted(ends, np.cumsum(sizes[ids]) if ids else []))
+                for ids, sizes in ((a, self.a_sizes), (b, self.b_sizes)))
+
+        done = set(plain)
+        others = [w for w in words if w not in done]
+        a_lists = [e.ids for e in self.a.encode_batch_fast([" " + w for w in others], add_special_tokens=False)]
         space = [self.b.piece_to_id("▁")]  # the model adds no space to an empty text
-        b = [ids if word else space for ids, word in zip(b, words)]
-        for k, word in enumerate(words):
+        b_lists = [ids if word else space for ids, word in zip(self.b.encode(others, num_threads=1), others)]
+        for k, word in enumerate(others):
             given = b" " + word.encode()
-            if b"".join([self.a_bytes[i] for i in a[k]]) != given or b"".join([self.b_bytes[i] for i in b[k]]) != given:
-                a[k], b[k] = [], []
-        return a, b
+            if not b"".join([self.a_bytes[i] for i in a_lists[k]]) == given == b"".join([self.b_bytes[i] for i in b_lists[k]]):
+                a_lists[k], b_lists[k] = [], []
+        return plain + others, a.extended(a_lists, len(plain)), b.extended(b_lists, len(plain))
+
+
+class Tokens(NamedTuple):
+    """Token numbers of one word after another, and the position of each token's word."""
+    ids: np.ndarray
+    words: np.ndarray
+
+    def extended(self, lists: list[list[int]], first: int) -> Tokens:
+        return Tokens(np.concatenate((self.ids, np.array([i for ids in lists for i in ids], np.int64))),
+                      np.concatenate((self.words, np.repeat(np.arange(first, first + len(lists)), [len(ids) for ids in lists]))).astype(np.int64))
 
 
+# How byte-level BPE splits a text before it merges: short endings, words, numbers, other signs, white space.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+WHITE = re.compile(r"\s")
 WHITE_BEFORE_SPACE = re.compile(r"\s ")
 PART_START = re.compile(r"(?<=\S)(?= )")
 
@@ -134,7 +167,7 @@ class Aligned:
 
     def __init__(self, tokenizers: Tokenizers, pairs: PairCounts | None):
         self.tokenizers, self.pairs = tokenizers, pairs
-        self.a_sizes, self.b_sizes = (np.array([len(t) for t in table], np.int64) for table in (tokenizers.a_bytes, tokenizers.b_bytes))
+        self.texts = [f"{mark}{i}" for mark in MARKS for i in range(len(self.tokenizers.a_bytes))] if pairs else []
         self.forget()
 
     def forget(self) -> None:
@@ -146,53 +179,46 @@ class Aligned:
     def of_texts(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of all words of the texts, text by text, and where each text's words start."""
         found = [self.tokenizers.words(t) for t in texts]
-        new = list({w: None for words in found for w in words if w not in self.numbers})
+        new = list(set().union(*found).difference(self.numbers))
         if new:
-            self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
             self.learn(new)
-        starts = np.concatenate(([0], np.cumsum([len(words) for words in found])))
-        return np.fromiter((self.numbers[w] for words in found for w in words), np.int64, starts[-1]), starts
+        starts = np.cumsum([0, *map(len, found)])
+        return np.concatenate([np.array(list(map(self.numbers.__getitem__, words)), np.int64) for words in found]), starts
 
     def learn(self, words: list[str]) -> None:
-        a, b = self.tokenizers.encode(words)
-        word_of = [np.repeat(np.arange(len(words)), [len(t) for t in side]) for side in (a, b)]
-        a_ids, b_ids = (np.fromiter((i for t in side for i in t), np.int64) for side in (a, b))
-        links = link(self.a_sizes[a_ids], self.b_sizes[b_ids])
+        words, a, b = self.tokenizers.encode(words)
+        known = len(self.numbers)
+        self.numbers.update(zip(words, range(known, known + len(words))))
+        links = link(self.tokenizers.a_sizes[a.ids], self.tokenizers.b_sizes[b.ids])
         i, j = links.ends
-        keys, of = a_ids[i] << 32 | b_ids[j], word_of[0][i]
-        per_word = lambda of, weights=None: np.bincount(of, weights, len(words)).astype(np.int64)
-        count, best = self.pairs.look_up(keys) if self.pairs else (np.zeros(len(keys)),) * 2
+        keys, of = a.ids[i] << 32 | b.ids[j], a.words[i]
         cuts = np.unique(links.groups[0].columns, return_index=True)[1]
-        self.counts = np.hstack((self.counts, [per_word(word_of[0]), per_word(word_of[1]), per_word(word_of[0][cuts]), per_word(of),
-                                               per_word(of, best), per_word(of, count)]))
-        self.link_keys = np.concatenate((self.link_keys, keys))
-        self.link_words = np.concatenate((self.link_words, of + len(self.groups)))
+        count, best = self.pairs.look_up(keys) if self.pairs else (np.zeros(len(keys)),) * 2
+        per_word = [np.bincount(found, weights, len(words)).astype(np.int64) for found, weights in (
+            (a.words, None), (b.words, None), (a.words[cuts], None), (of, None), (of, best), (of, count))]
+        self.counts = np.hstack((self.counts, per_word))
         if self.pairs:
-            self.groups += groups_as_text(a, b, [g.columns for g in links.groups])
+            self.groups += self.groups_as_text(a, b, links.groups, len(words))
         else:
-            self.groups += [""] * len(words)
-
-
-def groups_as_text(a: list[list[int]], b: list[list[int]], groups: list[np.ndarray]) -> list[str]:
-    """``a1,a2|b1;a3|b2,b3`` for the tokens of each word, given the group of every token of all words."""
-    a_groups, b_groups = (g.tolist() for g in groups)
-    out, at_a, at_b = [], 0, 0
-    for a_ids, b_ids in zip(a, b):
-        text, k, last = [], 0, len(b_ids)
-        for position, token in enumerate(a_ids):
-            group = a_groups[at_a + position]
-            text.append(str(token))
-            if position + 1 < len(a_ids) and a_groups[at_a + position + 1] == group:
-                text.append(",")
-                continue
-            mark = "|"
-            while k < last and b_groups[at_b + k] == group:
-                text += mark, str(b_ids[k])
-                mark, k = ",", k + 1
-            text.append(";")
-        out.append("".join(text[:-1]))
-        at_a, at_b = at_a + len(a_ids), at_b + len(b_ids)
-    return out
+            self.link_keys = np.concatenate((self.link_keys, keys))
+            self.link_words = np.concatenate((self.link_words, of + known))
+
+    def groups_as_text(self, a: Tokens, b: Tokens, groups: tuple[Csr, Csr], count: int) -> list[str]:
+        """``a1,a2|b1;a3|b2,b3`` for the tokens of each word."""
+        ids, words = np.concatenate((a.ids, b.ids)), np.concatenate((a.words, b.words))
+        sides = np.concatenate((2 * groups[0].columns, 2 * groups[1].columns + 1))
+        order = np.argsort(sides, kind="stable")
+        ids, words, sides = ids[order], words[order], sides[order]
+        before = np.concatenate(([-1], sides[:-1]))
+        marks = np.where(sides == before, 0, np.where(sides % 2, 1, np.where(words != np.concatenate(([-1], words[:-1])), 3, 2)))
+        found = "".join([self.texts[k] for k in (marks * len(self.tokenizers.a_bytes) + ids).tolist()]).split(MARKS[3])[1:]
+        texts = [""] * count
+        for word, text in zip(words[marks == 3].tolist(), found):
+            texts[word] = text
+        return texts
+
+
+MARKS = ",|;\n"  # before a further token of a side, a group's first B token, a further group, and a word
 
 
 class PairCounts(NamedTuple):
@@ -256,7 +282,7 @@ def pair_counts(df: DataFrame, tokenizer_dir: str | None = None, id_col: str = "
                 changed = words.counts[0][numbers] == 0
                 if changed.any():  # a text that a tokenizer changes has no tokens at all
                     numbers = numbers[~np.repeat(np.logical_or.reduceat(changed, starts[:-1]), np.diff(starts))]
-                times = np.concatenate((times, np.zeros(len(words.groups) - len(times), np.int64)))
+                times = np.concatenate((times, np.zeros(len(words.numbers) - len(times), np.int64)))
                 times += np.bincount(numbers, minlength=len(times))
                 if len(times) > MOST_WORDS:
                     yield sums()
@@ -306,7 +332,7 @@ def align_tokens(df: DataFrame, tokenizer_dir: str | None = None, id_col: str =
                             groups[k] = ";".join([words.groups[n] for n in listed[start:end]])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(texts)), *map(pa.array, counts), pa.array(groups, pa.string())], names=schema.fieldNames())
-                if len(words.groups) > MOST_WORDS:
+                if len(words.numbers) > MOST_WORDS:
                     words.forget()
 
     return _map(df, id_col, text_col, run, schema)
