@@ -46,3 +46,13 @@ def test_names_that_open_sentences_and_copies_in_any_case(spark):
     items = spark.createDataFrame([(1, tom), (2, haus)], "item_id long, text string")
     found = contamination.find_leaks(documents(spark, rows), items).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 2), (6, 2), (8, 1)]
+
+
+def test_rows_are_judged_by_their_own_texts(spark):
+    """A leaked text without an id goes, and a clean one stays that shares the id of a leaked one."""
+    rows = [(None, f"so {ITEM}", "a"), (None, "clean and short text of seven words", "a"), (1, f"so {ITEM}", "a"),
+            (1, "another clean text that has the same id", "a"), (2, None, "a")]
+    items = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
+    kept = contamination.drop_leaks(documents(spark, rows).withColumnRenamed("shard", "_row"), items)
+    assert "_row" in kept.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=repr) == sorted((r[:2] for r in rows if ITEM not in (r[1] or "")), key=repr)

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webtrace.llm.tables import stored
+from webtrace.llm.tables import row_key, stored, unused_names
 
 LEAST_SHARE = 0.8
 MOST_BROADCAST = 250_000  # windows of benchmark items, some 20 MB in memory
@@ -20,11 +18,6 @@ UNITS = ("mm", "cm", "m", "km", "g", "kg", "mg", "l", "ml", "s", "ms", "h", "min
          "meters", "metres", "kilometers", "grams", "kilograms", "liters", "litres")
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is worked out once, however often and deep ``body`` uses it."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def marked_text(text: Column) -> Column:
     """A text in lower case, with marks before its numbers, capitalised words and units."""
     for pattern, mark in ((r"(?=\p{N})(?<![\p{L}\p{N}])", NUMBER), (r"(?=\p{Lu}\p{Ll})(?<=[\p{L}\p{N},;]\s)", NAME),
@@ -34,30 +27,31 @@ def marked_text(text: Column) -> Column:
     return F.regexp_replace(F.lower(text), unit, f"$1{UNIT}")
 
 
-def template_windows(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Every five words in a row: ``id``, ``place`` in the text, ``words`` with their marks, and three templates (hashes).
+def template_windows(df: DataFrame, id_col: str, text_col: str, window: int = WINDOW) -> DataFrame:
+    """Every ``window`` words in a row: ``id``, ``place`` in the text, ``words`` with their marks, and three templates (hashes).
 
     Words are runs of letters and digits, in lower case. In all templates numbers and units are placeholders.
     A capitalised word inside a sentence is a name, one that opens a sentence may be one: ``usual`` has
     placeholders for the former, ``open`` for both, and ``plain``, which fits copies in any case, for neither.
     """
-    def words(text: Column, placeholders: str = "", bare: str = "") -> Column:
-        if placeholders:
-            text = F.regexp_replace(text, rf"(?<=[{placeholders}])[\p{{L}}\p{{N}}]++", "")
-        text = F.translate(text, OPENING + bare, NAME if OPENING in placeholders else "") if placeholders else text
-        return F.array_remove(F.split(text, rf"[^\p{{L}}\p{{N}}{MARKS}]+"), "")
-
-    def windows(forms: Column) -> Column:
-        def window(i: Column) -> Column:
-            return F.struct(F.slice(forms["words"], i + 1, WINDOW).alias("words"), *[
-                F.xxhash64(F.slice(forms[form], i + 1, WINDOW)).alias(form) for form in ("usual", "open", "plain")])
-        count = F.size(forms["words"])
-        return F.when(count >= WINDOW, F.transform(F.sequence(F.lit(0), count - WINDOW), window))
-
-    found = let(marked_text(F.col(text_col)), lambda text: let(F.struct(
-        words(text).alias("words"), words(text, NUMBER + UNIT + NAME).alias("usual"), words(text, MARKS).alias("open"),
-        words(text, NUMBER + UNIT, bare=NAME).alias("plain")), windows))
-    return df.select(F.col(id_col).alias("id"), F.posexplode(found).alias("place", "window")).select("id", "place", "window.*")
+    words = df.select(F.col(id_col).alias("id"), marked_text(F.col(text_col)).alias("text")).select(
+        "id", F.array_remove(F.split("text", rf"[^\p{{L}}\p{{N}}{MARKS}]+"), "").alias("words"))
+    marks = F.transform("words", lambda w: F.when(F.ascii(w) <= len(MARKS), F.ascii(w)).otherwise(0))
+    hashes = F.transform("words", lambda w: F.xxhash64(F.when(F.ascii(w) <= len(MARKS), F.substring(w, 2, 1 << 30)).otherwise(w)))
+    # Each word is hashed once. The rest is worked out for one window a row, which is compiled code.
+    places = (words.where(F.size("words") >= window).select("*", marks.alias("marks"), hashes.alias("hashes"))
+              .select("*", F.explode(F.sequence(F.lit(0), F.size("words") - window)).alias("place")))
+
+    def template(placeholders: str) -> Column:
+        found = []
+        for k in range(window):
+            mark, word = F.get("marks", F.col("place") + k), F.get("hashes", F.col("place") + k)
+            kinds = [MARKS.index(p) + 1 for p in placeholders]
+            stands_for = F.when(mark == MARKS.index(OPENING) + 1, MARKS.index(NAME) + 1).otherwise(mark).cast("long")
+            found.append(F.when(mark.isin(kinds), stands_for).otherwise(word))
+        return F.xxhash64(*found)
+    return places.select("id", "place", F.slice("words", F.col("place") + 1, window).alias("words"),
+                         template(NUMBER + UNIT + NAME).alias("usual"), template(MARKS).alias("open"), template(NUMBER + UNIT).alias("plain"))
 
 
 def has_mark(word: Column, marks: str) -> Column:
@@ -107,7 +101,12 @@ def find_leaks(df: DataFrame, benchmark: DataFrame, least_share: float = LEAST_S
             .select(F.col("id").alias(id_col), F.col("item").alias(item_id_col), "share"))
 
 
-def drop_leaks(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``df`` without those that ``find_leaks`` finds; rows without an id stay."""
-    leaks = find_leaks(df, benchmark, id_col=id_col, **options).select(id_col).distinct()
-    return df.join(leaks, id_col, "left_anti").select(df.columns)
+def drop_leaks(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The rows of ``df`` whose texts hold no benchmark item by ``find_leaks``, whatever their ids.
+
+    Rows that share an id, or have none, are judged by their own texts. Repeated rows stay or go together.
+    """
+    row, = unused_names(df, "row")
+    keyed = df.withColumn(row, row_key(id_col, text_col))
+    leaks = find_leaks(keyed, benchmark, id_col=row, text_col=text_col, **options).select(row).distinct()
+    return keyed.join(leaks, row, "left_anti").select(df.columns)

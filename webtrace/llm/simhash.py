@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
 from webtrace.llm.components import connected_components
-from webtrace.llm.tables import stored
+from webtrace.llm.tables import row_key, stored, unused_names
 from webtrace.llm.texts import map_texts
 
 HASH_SEED = 42
@@ -97,11 +97,8 @@ def keep_one_of_each(df: DataFrame, shingle_words: int = 3, max_distance: int =
     Ids need not be unique: of several texts with a group's smallest id, or of a group without ids,
     one fixed text stays. Documents of different groups never displace each other.
     """
-    text = F.col(text_col)
-    # Two hashes with different seeds tell the texts under one id, or under none, apart.
-    row = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"),
-                   F.xxhash64(text).alias("hash"), F.xxhash64(F.lit(1), text).alias("other_hash"))
-    marked = df.withColumn("_row", row)
-    groups = near_duplicates(marked, shingle_words, max_distance, "_row", text_col)
-    firsts = groups.select(F.col("component_id").alias("_first")).distinct()
-    return marked.join(firsts, F.col("_row") == F.col("_first"), "left_semi").dropDuplicates(["_row"]).drop("_row")
+    row, first = unused_names(df, "row", "first")
+    marked = df.withColumn(row, row_key(id_col, text_col))
+    groups = near_duplicates(marked, shingle_words, max_distance, row, text_col)
+    firsts = groups.select(F.col("component_id").alias(first)).distinct()
+    return marked.join(firsts, F.col(row) == F.col(first), "left_semi").dropDuplicates([row]).drop(row)
