@@ -65,6 +65,27 @@ def test_flight_keeps_both_totals_and_chances():
     assert all(abs(taken[i] / 2000 - c) < 0.05 for i, c in enumerate([0.3, 0.3, 0.3, 0.7, 0.7, 0.7, 0.5, 0.5]))
 
 
+def test_widely_spread_sizes_keep_both_totals():
+    """The number of documents stays within two, the words within a small document, however much sizes differ."""
+    rng = Random(4)
+    for _ in range(50):
+        sizes = sorted((float(rng.choice([1, 3, 10, 30, 100, 1000, 10_000])) for _ in range(700)), reverse=True)
+        chances = [rng.uniform(0.1, 0.9)] * len(sizes)
+        documents_due, words_due = sum(chances), sum(c * s for c, s in zip(chances, sizes))
+        mixing.land(chances, sizes, mixing.cube_flight(chances, sizes, rng), words_due)
+        assert sum(chances) == pytest.approx(documents_due, abs=2)
+        assert sum(c * s for c, s in zip(chances, sizes)) == pytest.approx(words_due, abs=30)
+
+
+def test_rows_that_share_an_id_are_taken_as_planned(spark):
+    """Texts without an id are drawn one by one: none takes the copies of another."""
+    rows = [(None if i % 2 else 5, f"{i} " * (i + 1), "a") for i in range(40)] + [(9, "b " * 3000, "b")]
+    taken = Counter((r.doc_id, r.text) for r in mixing.take_mix(documents(spark, rows).withColumnRenamed("shard", "_place"), (3, 1)).collect())
+    assert set(taken.values()) <= {1, 2, 3}
+    size = sum((i + 1) for i in range(40))
+    assert abs(sum(n * len(t.split()) for (i, t), n in taken.items() if i != 9) - 3 * size) <= 40
+
+
 def test_taken_rows_follow_the_plan(spark):
     df = documents(spark, odd_rows())
     plan, taken = Counter(), Counter(r.doc_id for r in mixing.take_mix(df, WEIGHTS).collect())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from functools import reduce
 from random import Random
@@ -10,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from webtrace.llm.tables import stored
+from webtrace.llm.tables import row_key, stored, unused_names
 from webtrace.llm.texts import word_count
 from webtrace.operators.ordering import ordered_scan
 
@@ -49,19 +50,23 @@ def cube_flight(chances: list[float], sizes: list[float], random: Random) -> lis
     Three open chances can always be moved together without changing their sum (documents taken) or
     their sum weighted by size (words taken). The move goes one way or the other until one of them
     reaches 0 or 1, with odds that leave every chance as it was on average. Sizes come in descending
-    order; a document of more than twice the next one's size moves against that one alone, which keeps
-    the words but not the documents: else it would stay open to the end.
+    order. Documents join from the large end; only where the largest has more than twice the words of the
+    next does the third come from the small end, since two alike could hardly move a much larger one.
     """
     open_: list[int] = []
-    for unit in range(len(chances)):
-        if SETTLED < chances[unit] < 1 - SETTLED:
-            open_.append(unit)
+    large, small = 0, len(chances) - 1
+    while True:
+        while len(open_) < 3 and large <= small:
+            if len(open_) == 2 and open_[1] < large and sizes[open_[0]] > 2 * sizes[open_[1]]:
+                unit, small = small, small - 1
+            else:
+                unit, large = large, large + 1
+            if SETTLED < chances[unit] < 1 - SETTLED:
+                open_ = sorted([*open_, unit])
         if len(open_) < 3:
-            continue
+            return open_
         a, b, c = open_
-        if sizes[a] > 2 * sizes[b]:
-            move = (sizes[b], -sizes[a], 0.0)
-        elif sizes[a] == sizes[b]:
+        if sizes[a] == sizes[b]:
             move = (1.0, -1.0, 0.0)
         else:
             move = (sizes[c] - sizes[b], sizes[a] - sizes[c], sizes[b] - sizes[a])
@@ -72,15 +77,28 @@ def cube_flight(chances: list[float], sizes: list[float], random: Random) -> lis
         for k, m in moved:
             chances[k] += step * m
         open_ = [k for k in open_ if SETTLED < chances[k] < 1 - SETTLED]
-    return open_
 
 
-def land(chances: list[float], sizes: list[float], open_: list[int]) -> None:
-    """Settle the last one or two open chances the way that comes nearest to the words they stand for."""
-    due = sum(chances[k] * sizes[k] for k in open_)
+def land(chances: list[float], sizes: list[float], open_: list[int], due: float) -> None:
+    """Settle the last open chances so that the documents taken come near ``due`` words.
+
+    The one or two go the way that comes nearest. What is still missing or too much then is made up by
+    exchanging documents taken for others of nearly the right size, which keeps their number.
+    """
+    fixed = sum(c * s for k, (c, s) in enumerate(zip(chances, sizes)) if k not in open_)
     ways = [[way >> i & 1 for i in range(len(open_))] for way in range(1 << len(open_))]
-    for k, taken in zip(open_, min(ways, key=lambda w: abs(sum(t * sizes[k] for t, k in zip(w, open_)) - due))):
+    way = min(ways, key=lambda w: abs(fixed + sum(t * sizes[k] for t, k in zip(w, open_)) - due))
+    for k, taken in zip(open_, way):
         chances[k] = float(taken)
+    over = fixed + sum(t * sizes[k] for t, k in zip(way, open_)) - due
+    sides = [sorted((sizes[k], k) for k, c in enumerate(chances) if round(c) == side) for side in (0, 1)]
+    gives, takes = (sides[1], sides[0]) if over > 0 else (sides[0], sides[1])  # larger documents go from the first to the second
+    for size, k in reversed(gives):
+        at = bisect_left(takes, (size - abs(over), -1))
+        if at < len(takes) and takes[at][0] < size:
+            smaller, other = takes.pop(at)
+            chances[k], chances[other] = chances[other], chances[k]
+            over = abs(over) - (size - smaller)
 
 
 def _fly(rows: DataFrame, id_col: str, seed: int, last: bool) -> DataFrame:
@@ -89,9 +107,10 @@ def _fly(rows: DataFrame, id_col: str, seed: int, last: bool) -> DataFrame:
         # Large documents first: those left open at the end are small, and so is the error in words.
         table = table.sort_by([("size", "descending"), (id_col, "ascending")])
         chances, sizes = table["chance"].to_pylist(), table["size"].to_pylist()
+        due = sum(c * s for c, s in zip(chances, sizes))
         open_ = cube_flight(chances, sizes, Random(f"{seed} {table['source'][0]} {table['cell'][0]} {last}"))
         if last:
-            land(chances, sizes, open_)
+            land(chances, sizes, open_, due)
         chances = [round(p) if not SETTLED < p < 1 - SETTLED else p for p in chances]
         return table.set_column(table.schema.get_field_index("chance"), "chance", pa.array(chances, pa.float64()))
     return rows.groupBy("source", "cell").applyInArrow(run, rows.schema)
@@ -134,13 +153,20 @@ def take_mix(df: DataFrame, weights: Sequence[float], max_repeat: int = 3, seed:
              text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mixed rows of ``df``, each as often as ``plan_mix`` takes it, with the columns of ``df``.
 
-    Rows that share an id, or have none, divide the copies planned for them evenly.
+    Rows are told apart by id, text and source, so that rows that share an id, or have none, are each taken as
+    planned. Those equal in all three divide the copies planned for them evenly: which of equal rows
+    comes more often makes no difference.
     """
-    plan = (plan_mix(df, weights, max_repeat, seed, id_col, text_col, source_col)
-            .groupBy(F.col(id_col).alias("_id")).agg(F.sum("copies").alias("_copies"), F.count(F.lit(1)).alias("_rows"))
-            .where("_copies > 0"))
-    joined = df.join(plan, df[id_col].eqNullSafe(plan["_id"]))
-    place = F.row_number().over(Window.partitionBy("_id").orderBy(F.xxhash64(text_col, source_col)))
-    share = F.floor((F.col("_copies") + F.col("_rows") - F.col("_place")) / F.col("_rows")).cast("int")
-    return (joined.withColumn("_place", place).withColumn("_share", share).where("_share > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_share")))).select(df.columns))
+    row, name, total, rows, place, copy = unused_names(df, "row", "name", "copies", "rows", "place", "copy")
+    keyed = df.withColumn(row, row_key(id_col, text_col, source_col))
+    plan = (plan_mix(keyed, weights, max_repeat, seed, row, text_col, source_col).groupBy(F.col(row).alias(name))
+            .agg(F.sum("copies").alias(total), F.count(F.lit(1)).alias(rows)).where(F.col(total) > 0))
+    share = F.floor(F.col(total) / F.col(rows))
+    # Equal rows are numbered only where their copies do not divide evenly.
+    joined = keyed.join(plan, F.col(row) == F.col(name))
+    even = joined.where(F.col(total) % F.col(rows) == 0).withColumn(copy, share)
+    order = Window.partitionBy(name).orderBy(F.lit(0))
+    uneven = (joined.where(F.col(total) % F.col(rows) != 0).withColumn(place, F.row_number().over(order))
+              .withColumn(copy, share + (F.col(place) <= F.col(total) % F.col(rows)).cast("long")).drop(place))
+    return (even.unionByName(uneven).where(F.col(copy) > 0)
+            .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copy).cast("int")))).select(df.columns))
