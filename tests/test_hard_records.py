@@ -62,3 +62,22 @@ def test_a_predicate_that_fails_on_a_row_drops_it(spark):
 def test_text_directly_in_a_template_is_left_alone(spark, page, hidden):
     out = spark.range(1).select(pii.scrub_html(F.lit(page.format("kim@post.example")))["html"].alias("html")).first().html
     assert out == page.format("kim@post.example" if hidden else "[REDACTED_EMAIL]")
+
+
+@pytest.mark.parametrize("body, count", [
+    ('[1, {"a": 1, "a": 2}, "x"]', 3), (" [ ] ", 0), ("[[1], [2]]", 2), ("[1, 2] x", None), ("[1],[2]", None), ("[1]]", None), ("[1", None),
+    ("[NaN]", None), ("['a']", None), ('{"a": []}', None), ("", None), ("null", None)])
+def test_json_lists(spark, body, count):
+    found = records.json_list(F.col("body"))
+    assert spark.createDataFrame([(body,)], "body string").select(F.when(found.isNotNull(), F.size(found))).first()[0] == count
+
+
+def test_one_bad_element_in_a_long_list_costs_only_itself(spark):
+    """A file of 30 MB: every element is judged alone."""
+    good = '{"step_id": "a", "session_id": "s", "url": "http://a.test/", "ts": 1, "action": {"type": "click"}, "html_content": "' + "y" * 10_000 + '"}'
+    files = spark.range(1).select(F.lit("x.json").alias("path"), F.concat(
+        F.lit("["), F.repeat(F.lit(good + ","), 1500), F.lit("5,"), F.repeat(F.lit(good + ","), 1499), F.lit(good + "]")).alias("body"))
+    found = records.load_record_files(files)
+    assert [tuple(r) for r in found.groupBy("valid", "reason").count().orderBy("valid").collect()] == [
+        (False, "invalid_record: action,session_id,step_id,ts,url", 1), (True, None, 3000)]
+    assert found.where("NOT valid").first().position == 1500

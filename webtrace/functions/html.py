@@ -133,21 +133,27 @@ def texts_in_templates(html: Column, toks: Column) -> Column:
     return F.when(html.rlike(r"(?i)<template\b"), F.aggregate(items, start, step)["inside"]).otherwise(none)
 
 
+# One attribute (name with optional value) inside a start tag. Possessive, so that tags with any number of
+# attributes are read without recursion.
+_ATTR_PAIR = r"""[^\s"'>/=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>]++))?+"""
+
+
+def _up_to_attr(name: str) -> str:
+    """Pattern of a start tag up to the first attribute ``name`` with a value, its equals sign included."""
+    wanted = rf"{name}\s*+="
+    return rf"""<[A-Za-z][^\s/>]*+(?:[\s/"'=]++|(?!{wanted}){_ATTR_PAIR})*+{wanted}\s*+"""
+
+
 def tag_attr(tag: Column, name: str) -> Column:
     """Raw value of attribute ``name`` in a start tag (quotes removed, entities kept); null if absent."""
-    pat = rf"""(?is)^<[A-Za-z][^\s/>]*(?:\s+{_ATTR_PAIR})*?\s+{name}\s*=\s*("([^"]*)"|'([^']*)'|([^\s"'>]+))"""
-    present = tag.rlike(pat)
-    value = F.concat(F.regexp_extract(tag, pat, 2), F.regexp_extract(tag, pat, 3), F.regexp_extract(tag, pat, 4))
-    return F.when(present, value)
+    pat = rf"""(?is)^{_up_to_attr(name)}("[^"]*+"|'[^']*+'|[^\s"'>]++)"""
+    value = F.regexp_extract(tag, pat, 1)
+    return F.when(value != "", F.when(value.rlike("""^["']"""), F.substring(value, F.lit(2), F.length(value) - 2)).otherwise(value))
 
 
 def replace_tag_attr(tag: Column, name: str, new_value: Column) -> Column:
     """The tag with attribute ``name``'s value replaced by ``new_value`` (double-quoted, escaped)."""
-    pat = rf"""(?is)^(<[A-Za-z][^\s/>]*(?:\s+{_ATTR_PAIR})*?\s+{name}\s*=\s*)(?:"[^"]*"|'[^']*'|[^\s"'>]+)(.*)$"""
+    pat = rf"""(?is)^({_up_to_attr(name)})(?:"[^"]*+"|'[^']*+'|[^\s"'>]++)(.*+)$"""
     head = F.regexp_extract(tag, pat, 1)
     tail = F.regexp_extract(tag, pat, 2)
     return F.concat(head, F.lit('"'), escape_attr(new_value), F.lit('"'), tail)
-
-
-# One attribute (name with optional value) inside a start tag.
-_ATTR_PAIR = r"""[^\s"'>/=]+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+))?"""

@@ -153,6 +153,23 @@ def _reason(errors: Column) -> Column:
         F.concat(F.lit(INVALID_RECORD + ": "), F.array_join(errors, ",")))
 
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def json_list(text: Column) -> Column:
+    """Elements (VARIANT) of a JSON list of any length; null for other or broken JSON.
+
+    Each element is parsed into a value of its own, since one VARIANT holds at most 128 MB. Inside another
+    document, text after the end of the list breaks it or gives a second list.
+    """
+    lists = F.from_json(F.concat(F.lit('{"lists":['), text, F.lit("]}")), "lists array<array<variant>>", _STRICT_JSON)["lists"]
+    return F.when(F.size(lists) == 1, F.get(lists, F.lit(0)))
+
+
+def _is_json(text: Column) -> Column:
+    return F.try_parse_json(text).isNotNull() | F.from_json(text, "map<string,variant>", _STRICT_JSON).isNotNull()
+
+
 def record_file_elements(files: DataFrame, path_col: str = "path", body_col: str = "body") -> DataFrame:
     """One row per file-level rejection and per list element of ``.json`` record files.
 
@@ -160,12 +177,10 @@ def record_file_elements(files: DataFrame, path_col: str = "path", body_col: str
     step_id (as given, text).
     """
     _last_key_wins(files)
-    json_files = files.where(F.col(path_col).endswith(".json")).select(
-        F.col(path_col).alias("path"), F.try_parse_json(F.col(body_col)).alias("doc"))
-    as_list = F.try_variant_get(F.col("doc"), "$", "array<variant>")
-    tagged = json_files.select(
-        "path", as_list.alias("elements"),
-        F.when(F.col("doc").isNull(), F.lit(BAD_JSON)).when(as_list.isNull(), F.lit(NOT_A_LIST)).alias("file_reason"))
+    json_files = files.where(F.col(path_col).endswith(".json")).select(F.col(path_col).alias("path"), F.col(body_col).alias("body"))
+    tagged = json_files.select("path", "body", json_list(F.col("body")).alias("elements")).select(
+        "path", "elements", F.when(F.col("elements").isNull(), F.when(_is_json(F.col("body")), NOT_A_LIST).otherwise(BAD_JSON))
+        .alias("file_reason"))
     rejected = tagged.where(F.col("file_reason").isNotNull()).select(
         "path", F.lit(None).cast("int").alias("position"), F.lit(None).cast("variant").alias("element"),
         F.lit(None).cast(ArrayType(StringType())).alias("errors"), F.lit(False).alias("valid"),
