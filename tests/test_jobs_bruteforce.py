@@ -88,7 +88,14 @@ def test_significant_change_and_dedup(spark, request, which):
     data_dir = request.getfixturevalue(which)
     html = py_step_html(data_dir)
     lengths = {k: len(py_visible_text(v)) for k, v in html.items() if v is not None}
-    logged = {(r["session_id"], r["step_id"], r["ts"]) for r in table(data_dir, "step_log")}
+    current = {}
+    for r in table(data_dir, "step_log"):  # of a step that was logged again, the row that landed last counts
+        order = [(v is not None, v.encode() if isinstance(v, str) else v or 0) for v in (
+            r["landed_at"], r["ts"], r["url"], (r["action"] or {}).get("type"))]
+        key = r["session_id"], r["step_id"]
+        if key not in current or order > current[key][0]:
+            current[key] = order, r["ts"]
+    logged = [(*key, ts) for key, (_, ts) in current.items()]
     per_session = {}
     for s, st, ts in logged:
         if (s, st) in lengths:

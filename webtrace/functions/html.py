@@ -111,7 +111,7 @@ def is_text_token(tok: Column) -> Column:
     return ~tok.rlike(r"^<(?:[A-Za-z!?]|/[A-Za-z])")
 
 
-_VOID_TAGS = ("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr")
+VOID_TAGS = ("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr")
 
 
 def texts_in_templates(html: Column, toks: Column) -> Column:
@@ -121,7 +121,7 @@ def texts_in_templates(html: Column, toks: Column) -> Column:
         tag = F.lower(F.regexp_extract(tok, r"^</?([A-Za-z][^\s/>]*)", 1))
         rest = F.slice(opened, F.array_position(opened, tag).cast("int") + 1, F.size(opened))
         return F.struct(
-            F.when(tag.isin("", "script", "style", *_VOID_TAGS), opened)
+            F.when(tag.isin("", "script", "style", *VOID_TAGS), opened)
             .when(tok.startswith("</"), F.when(F.array_contains(opened, tag), rest).otherwise(opened))
             .otherwise(F.concat(F.array(tag), opened)).alias("opened"),
             F.when(is_text_token(tok) & F.coalesce(F.get(opened, F.lit(0)) == "template", F.lit(False)),

@@ -28,17 +28,17 @@ def artifact_exists(keys: DataFrame, files: DataFrame) -> DataFrame:
     return joined.select("key", F.col("_stored").isNotNull().alias("exists"))
 
 
-def read_artifacts(keys: DataFrame, files: DataFrame) -> DataFrame:
-    """(key, content, found) for requested keys: the stored bytes of each key's path (s3:// read as
-    s3a://), null content and found false for a key the store lacks.
+def read_artifacts(keys: DataFrame, files: DataFrame, bucket: str) -> DataFrame:
+    """(key, status, length, content) for requested keys: the stored bytes of each key's path (s3:// read as s3a://).
 
-    The store listing is joined on its path, so only the requested files' contents travel to the
-    join; the keys side is usually the small one and is broadcast when Spark's size estimate allows.
+    A key outside ``s3://<bucket>/`` is 'invalid', one that the store lacks 'not_found', others 'ok'. Only the
+    requested files' contents travel to the join; the keys are broadcast when Spark's size estimate allows.
     """
-    stored = files.select(F.col("path").alias("_stored"), F.col("content"))
-    lookup = keys.withColumn("_probe", to_s3a(F.col("key")))
-    joined = lookup.join(stored, lookup["_probe"] == stored["_stored"], "left")
-    return joined.select("key", "content", F.col("_stored").isNotNull().alias("found"))
+    inside = F.col("key").startswith(f"s3://{bucket}/")
+    stored = files.select(F.col("path").alias("_probe"), "content", F.lit(True).alias("_found"))
+    joined = keys.select("key", F.when(inside, to_s3a(F.col("key"))).alias("_probe")).join(stored, "_probe", "left")
+    status = F.when(F.col("_found"), "ok").when(F.col("_probe").isNull(), "invalid").otherwise("not_found")
+    return joined.select("key", status.alias("status"), F.octet_length("content").cast("long").alias("length"), "content")
 
 
 def missing_screenshots(steps: DataFrame, files: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webtrace.functions.text import py_strip
+from webtrace.functions.timeparse import iso_to_timestamp
 
 # Supported step actions.
 ACTIONS = ["navigate", "click", "type", "wait_for_selector", "wait_for_time", "extract_text", "scroll",
@@ -216,3 +217,37 @@ def expand_search_tasks(tasks: DataFrame, site: str = "google.com") -> DataFrame
                       F.lit("'. Confirm that the search results page has loaded."))
     return t.select("task_id", F.concat(F.lit("dynamic_search_"), F.col("task_id")).alias("name"),
                     prompt.alias("step_prompt"), F.lit(SEARCH_TIMEOUT_MS).cast("int").alias("timeout_ms"))
+
+
+def derive_workflows(steps: DataFrame) -> DataFrame:
+    """One replayable workflow per session from its current steps (``current_steps``): session_id, workflow, n_steps, skipped.
+
+    Actions are ordered by event time (unreadable times last), then step id. Navigations, clicks and typed texts are
+    kept if a replay can find their target; others are counted in ``skipped``. A session that starts
+    otherwise first navigates to where its first kept action happened. Nothing kept gives a null workflow.
+    """
+    action, kind = F.col("action"), F.lower("action.type")
+    page = F.nullif(F.col("url"), F.lit(""))
+    target = F.coalesce(F.nullif(action["url"], F.lit("")), page)
+    found = F.coalesce(py_strip(action["selector"]) != "", F.lit(False))
+    keys = ["type", "actionType", "url", "selector", "textContentMatch", "text"]
+
+    def workflow_step(action_type: str, **values: Column) -> Column:
+        given = {"type": F.lit("action"), "actionType": F.lit(action_type), **values}
+        return F.struct(*[given.get(k, F.lit(None).cast("string")).alias(k) for k in keys])
+
+    kept = (F.when((kind == "navigate") & target.isNotNull(), workflow_step("navigate", url=target))
+            .when((kind == "click") & found, workflow_step(
+                "click", selector=action["selector"], textContentMatch=F.nullif(action["text"], F.lit(""))))
+            .when((kind == "type") & found & action["text"].isNotNull(), workflow_step("type", selector=action["selector"], text=action["text"])))
+    time = iso_to_timestamp("ts")
+    sessions = steps.groupBy("session_id").agg(F.sort_array(F.collect_list(F.struct(
+        time.isNull().alias("untimed"), time.alias("time"), "step_id", page.alias("page"), kept.alias("step")))).alias("all"))
+    listed = sessions.select("session_id", F.size("all").alias("n"), F.filter("all", lambda s: s["step"].isNotNull()).alias("kept"))
+    first = F.get("kept", F.lit(0))
+    opening = F.when((first["step"]["actionType"] != "navigate") & first["page"].isNotNull(), F.array(workflow_step("navigate", url=first["page"])))
+    own = F.transform("kept", lambda s: s["step"])
+    whole = listed.select("session_id", (F.col("n") - F.size("kept")).alias("skipped"),
+                          F.when(opening.isNotNull(), F.concat(opening, own)).otherwise(own).alias("steps"))
+    return whole.select("session_id", F.when(F.size("steps") > 0, F.to_json(F.struct(F.col("session_id").alias("name"), "steps"))).alias("workflow"),
+                        F.size("steps").alias("n_steps"), "skipped")

@@ -276,6 +276,12 @@ def list_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.list_steps(common.step_files(spark, data_dir).select("path"))
 
 
+def read_artifacts(spark: SparkSession, data_dir: str, bucket: str = "trace-store") -> DataFrame:
+    """Stored content of every artifact that the steps record, and which are missing or outside the store."""
+    keys = catalog.requested_keys(common.step_log(spark, data_dir))
+    return catalog.read_artifacts(keys, common.step_files(spark, data_dir), bucket)
+
+
 def artifact_exists(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = catalog.requested_keys(common.step_log(spark, data_dir))
     return catalog.artifact_exists(keys, common.step_files(spark, data_dir).select("path"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from webtrace.functions.timeparse import iso_to_timestamp
+from webtrace.operators.updates import current_steps
 from webtrace.sources import artifacts, records, tables
 
 
@@ -45,6 +47,12 @@ def distinct_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     return step_log(spark, data_dir).distinct()
 
 
+def ordered_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(session_id, step_id, _ts) of every logged step: a step logged again has the event time of its current row."""
+    logged = step_log(spark, data_dir).select("session_id", "step_id", "landed_at", "ts", "url", "action")
+    return current_steps(logged).select("session_id", "step_id", iso_to_timestamp(F.col("ts")).alias("_ts"))
+
+
 def html_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """(session_id, step_id, html) for every stored step with an HTML file."""
     return artifacts.step_html(step_files(spark, data_dir))
@@ -58,12 +66,15 @@ def valid_file_records(spark: SparkSession, data_dir: str, keep: tuple[str, ...]
     return records.read_record_files(record_files(spark, data_dir))
 
 
-def step_records_with_html(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid records of the store's action.json files with the HTML stored beside each one."""
+def step_records_with_html(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Valid records of the store's action.json files with the HTML stored beside each one.
+
+    ``keep=("path",)`` adds the path of each record's file.
+    """
     files = step_files(spark, data_dir)
     recs = records.step_record_files(files).where(F.col("valid"))
-    recs = recs.select("session_dir", "step_dir", records.record_struct(F.col("element")).alias("r")) \
-        .select("session_dir", "step_dir", "r.*")
+    recs = recs.select(*keep, "session_dir", "step_dir", records.record_struct(F.col("element")).alias("r")) \
+        .select(*keep, "session_dir", "step_dir", "r.*")
     html = artifacts.step_html(files).withColumnRenamed("session_id", "session_dir") \
         .withColumnRenamed("step_id", "step_dir")
     return recs.join(html, ["session_dir", "step_dir"], "left")

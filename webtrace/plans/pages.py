@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from webtrace.functions import html as H
 from webtrace.functions.pii import Stage, build_stages, scrub_struct
-from webtrace.functions.timeparse import iso_to_timestamp
 from webtrace.functions.urls import netloc
-from webtrace.operators import pages, pii
+from webtrace.operators import dom, pages, pii
 from webtrace.operators.ordering import ordered_scan
 from webtrace.plans import common
 from webtrace.session import checkpointed
@@ -22,12 +21,10 @@ def visible_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct logged steps that have HTML, with their visible-text length and event time."""
+    """Logged steps that have HTML, with their visible-text length and the event time of their current row."""
     pg = common.html_by_step(spark, data_dir).where(F.col("html").isNotNull())
     lengths = pg.select("session_id", "step_id", F.length(H.visible_text(F.col("html"))).alias("n_chars"))
-    logged = common.distinct_steps(spark, data_dir).select(
-        "session_id", "step_id", iso_to_timestamp(F.col("ts")).alias("_ts"))
-    return logged.join(lengths, ["session_id", "step_id"], "inner")
+    return common.ordered_steps(spark, data_dir).join(lengths, ["session_id", "step_id"], "inner")
 
 
 def _with_previous(spark: SparkSession, data_dir: str, threshold: float) -> DataFrame:
@@ -43,6 +40,27 @@ def significant_change(spark: SparkSession, data_dir: str, threshold: float = pa
     return out.where(F.col("step_no") > 1).select("session_id", "step_id", "prev_step_id", "significant")
 
 
+def dom_diff(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Per step with a previous one, how many nodes of its page were added, removed and unchanged since then.
+
+    With ``output`` the added and removed nodes are written with their paths and contents.
+    """
+    pg = common.html_by_step(spark, data_dir).where("html IS NOT NULL")
+    steps = checkpointed(common.ordered_steps(spark, data_dir).join(pg.select("session_id", "step_id"), ["session_id", "step_id"]))
+    previous = (ordered_scan(steps, ["session_id"], ["_ts", "step_id"], carry_cols=["step_id"], rank_col="step_no")
+                .where("step_no > 1").select("session_id", "step_id", "prev_step_id"))
+    nodes = dom.changed_nodes(pg, previous)
+    if output:
+        nodes = checkpointed(nodes)
+        writers.write_table(nodes.where("after != before").select("session_id", "step_id", "path", "content", (
+            F.col("after") - F.col("before")).alias("change")), output)
+    counts = nodes.groupBy("session_id", "step_id").agg(
+        F.sum(F.greatest(F.col("after") - F.col("before"), F.lit(0))).alias("added"),
+        F.sum(F.greatest(F.col("before") - F.col("after"), F.lit(0))).alias("removed"), F.sum(F.least("after", "before")).alias("unchanged"))
+    return previous.join(counts, ["session_id", "step_id"], "left").na.fill(0, ["added", "removed", "unchanged"]).select(
+        "session_id", "step_id", "prev_step_id", "added", "removed", "unchanged")
+
+
 def dedup_noop_steps(spark: SparkSession, data_dir: str, threshold: float = pages.DEFAULT_THRESHOLD) -> DataFrame:
     out = _with_previous(spark, data_dir, threshold)
     return out.where((F.col("step_no") == 1) | F.col("significant")).select(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webtrace.operators import traces, workflows
+from webtrace.operators.updates import current_steps
 from webtrace.plans import common
 from webtrace.sinks import writers
 
@@ -95,3 +96,11 @@ def expand_form_workflows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expand_search_workflows(spark: SparkSession, data_dir: str, site: str = "google.com") -> DataFrame:
     return workflows.expand_search_tasks(common.agent_tasks(spark, data_dir), site)
+
+
+def derive_workflows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """A replayable workflow definition per recorded session; with ``output`` they are written as JSON lines."""
+    out = workflows.derive_workflows(current_steps(common.step_log(spark, data_dir)))
+    if output:
+        writers.write_lines(out.where("workflow IS NOT NULL"), output, "workflow")
+    return out

@@ -6,13 +6,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from webtrace.functions import html as H
 from webtrace.functions.timeparse import iso_to_timestamp
 from webtrace.functions.urls import domain
 from webtrace.operators import pages
 from webtrace.operators.ordering import ordered_scan
+from webtrace.operators.updates import current_steps
 from webtrace.session import scratch_path
 from webtrace.sinks.batches import latest_batch, read_batch, read_batches, write_batch
 from webtrace.sources import artifacts, records, tables
@@ -170,7 +171,7 @@ def stream_noop_filter(spark: SparkSession, data_dir: str, work_dir: str | None
     """Live no-op filter: keep a step when its visible text length changed significantly from the
     previous step of its session in event-time order.
 
-    State is an append-only table of (session_id, step_id, event time, text length), one committed
+    State is an append-only table of steps and their text lengths, one committed
     delta per micro-batch, partitioned by a hash bucket of the session id. Each micro-batch adds its
     steps, reads the earlier state of only the buckets it touched (partition pruning; the bucket
     list is bounded by ``state_buckets``), recomputes the decisions of the sessions it touched (a
@@ -181,27 +182,28 @@ def stream_noop_filter(spark: SparkSession, data_dir: str, work_dir: str | None
     """
     work = work_dir or scratch_path(spark, "stream-noop")
     state_root, kept_root = os.path.join(work, "state"), os.path.join(work, "kept")
-    html = artifacts.step_html(spark.read.parquet(tables.table_path(data_dir, tables.STEP_FILES)))
-    lengths = html.where(F.col("html").isNotNull()).select(
-        "session_id", "step_id", F.length(H.visible_text(F.col("html"))).alias("n_chars"))
+    files = spark.read.parquet(tables.table_path(data_dir, tables.STEP_FILES)).select("path", "content")
+    step_of_file = [artifacts.session_of("path").alias("session_id"), artifacts.step_of("path").alias("step_id")]
     steps = listing_stream(spark, data_dir, tables.STEP_LOG, max_files_per_trigger)
-    keyed = steps.select("session_id", "step_id", iso_to_timestamp(F.col("ts")).alias("_ts"))
-    state_row = StructType([StructField("session_id", StringType()), StructField("step_id", StringType()),
-                            StructField("_ts", TimestampType()), StructField("n_chars", IntegerType()),
-                            StructField("bucket", IntegerType())])
+    keyed = steps.select("session_id", "step_id", "landed_at", "ts", "url", F.struct("action.type").alias("action"))
+    state_row = StructType([*keyed.schema, StructField("n_chars", IntegerType()), StructField("bucket", IntegerType())])
     bucket = F.pmod(F.xxhash64(F.col("session_id")), F.lit(state_buckets)).cast("int")
     kept_row = StructType([StructField("session_id", StringType()), StructField("step_id", StringType())])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.join(lengths, ["session_id", "step_id"], "inner") \
-            .select("session_id", "step_id", "_ts", F.col("n_chars").cast("int").alias("n_chars")).distinct() \
-            .withColumn("bucket", bucket)
+        keys = batch.select("session_id", "step_id").distinct()
+        own = files.select("*", *step_of_file).join(keys, ["session_id", "step_id"], "left_semi").select("path", "content")
+        lengths = artifacts.step_html(own).where("html IS NOT NULL").select(
+            "session_id", "step_id", F.length(H.visible_text("html")).cast("int").alias("n_chars"))
+        arrived = (batch.distinct().join(lengths, ["session_id", "step_id"])
+                   .select(*keyed.columns, "n_chars").withColumn("bucket", bucket))
         touched = arrived.select("session_id").distinct()
         # At most state_buckets values: only those buckets of the earlier state are read.
         buckets = [r[0] for r in arrived.select("bucket").distinct().collect()]
         earlier = (read_batches(spark, state_root, state_row)
                    .where((F.col("batch") < batch_id) & F.col("bucket").isin(buckets)).drop("batch"))
         redo = earlier.join(touched, "session_id", "left_semi").unionByName(arrived).distinct()
+        redo = current_steps(redo).withColumn("_ts", iso_to_timestamp("ts"))
         scanned = ordered_scan(redo, ["session_id"], ["_ts", "step_id"], carry_cols=["n_chars"], rank_col="step_no")
         decided = scanned.where((F.col("step_no") == 1) | pages.is_significant_change(
             F.col("prev_n_chars"), F.col("n_chars"), threshold)).select("session_id", "step_id")
