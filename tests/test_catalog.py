@@ -10,17 +10,19 @@ def test_read_artifacts_returns_bytes_and_flags_missing(spark):
     ], "path string, content binary")
     keys = spark.createDataFrame([
         ("s3://b/sessions/s1/t1/observation.html",),   # recorded with s3://, stored as s3a://
-        ("s3a://b/sessions/s1/t1/screenshot.png",),    # empty file: found, zero bytes
+        ("s3://b/sessions/s1/t1/screenshot.png",),     # empty file: found, zero bytes
+        ("s3://bb/sessions/s1/t1/observation.html",),  # another bucket
         ("s3://b/sessions/s1/t2/observation.html",),   # not stored
         ("http://b/sessions/s1/t1/observation.html",),  # other scheme never matches
     ], "key string")
-    got = {r.key: (None if r.content is None else bytes(r.content), r.found)
-           for r in catalog.read_artifacts(keys, files).collect()}
-    assert got == {
-        "s3://b/sessions/s1/t1/observation.html": (b"<p>x</p>", True),
-        "s3a://b/sessions/s1/t1/screenshot.png": (b"", True),
-        "s3://b/sessions/s1/t2/observation.html": (None, False),
-        "http://b/sessions/s1/t1/observation.html": (None, False),
+    found = {r.key: (r.status, r.length, None if r.content is None else bytes(r.content))
+             for r in catalog.read_artifacts(keys, files, "b").collect()}
+    assert found == {
+        "s3://b/sessions/s1/t1/observation.html": ("ok", 8, b"<p>x</p>"),
+        "s3://b/sessions/s1/t1/screenshot.png": ("ok", 0, b""),
+        "s3://b/sessions/s1/t2/observation.html": ("not_found", None, None),
+        "http://b/sessions/s1/t1/observation.html": ("invalid", None, None),
+        "s3://bb/sessions/s1/t1/observation.html": ("invalid", None, None),
     }
 
 
