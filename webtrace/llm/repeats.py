@@ -1,4 +1,4 @@
-"""Remove passages that documents share, found with suffix trees split by prefixes."""
+"""Remove passages that documents share, found by sorting hashes of word windows."""
 
 from __future__ import annotations
 
@@ -88,9 +88,8 @@ def _anchor_table(df: DataFrame, id_col: str, text_col: str, window: int) -> Dat
     return map_texts(df, score, [StructField("anchors", kind)], id_col, text_col).select(id_col, F.inline("anchors"))
 
 
-def _suffixes(id_col: str, window: int):
-    """Leaves of the suffix trees: where a window with a repeated anchor starts, and its words as two labels
-    of 64 and 32 bits."""
+def _window_hashes(id_col: str, window: int):
+    """Where windows with a repeated anchor start, and the words of each as two hashes of 64 and 32 bits."""
     half = window // 2
 
     def run(batches):
@@ -112,35 +111,35 @@ def _suffixes(id_col: str, window: int):
     return run
 
 
-def _deep_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk the sorted leaves of one part of the suffix tree and give those that repeat a passage.
+def _equal_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Walk the sorted windows of one part and give those that repeat a passage.
 
-    Neighbours with both labels in common hang on one deep node, and all but its first leaf are repeats. A node
-    may begin in the part before or go on in the next one, so the first leaf of the part's first node and that
+    Neighbours with both hashes in common are one group, and all but its first window are repeats. A group
+    may begin in the part before or go on in the next one, so the first window of the part's first group and that
     of its last are given too, as ``edge``.
     """
-    def leaves(columns, chosen, edge):
+    def windows(columns, chosen, edge):
         head, tail, ids, starts = (c[chosen] for c in columns)
         return pa.RecordBatch.from_arrays(
             [pa.array(head * edge), pa.array(tail * edge), pa.array(ids), pa.array(starts), pa.array(np.full(len(ids), edge))],
             names=["head", "tail", "id", "start", "edge"])
 
-    opened = None  # first leaf of the node that the walk is in
+    opened = None  # first window of the group that the walk is in
     for batch in batches:
         if not len(batch):
             continue
         columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
         if opened is None:
-            yield leaves(columns, slice(1), True)
+            yield windows(columns, slice(1), True)
         else:
             columns = [np.concatenate(pair) for pair in zip(opened, columns)]
         head, tail, ids, starts = columns
         opens = np.append(True, (head[1:] != head[:-1]) | (tail[1:] != tail[:-1]))
         node = np.maximum.accumulate(np.where(opens, np.arange(len(opens)), 0))
-        yield leaves(columns, (ids != ids[node]) | (starts != starts[node]), False)
+        yield windows(columns, (ids != ids[node]) | (starts != starts[node]), False)
         opened = [c[node[-1]:node[-1] + 1] for c in columns]
     if opened is not None:
-        yield leaves(opened, slice(None), True)
+        yield windows(opened, slice(None), True)
 
 
 def repeated_windows(df: DataFrame, copies: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
@@ -149,9 +148,8 @@ def repeated_windows(df: DataFrame, copies: DataFrame, window: int = WINDOW, id_
 
     Columns ``id`` and ``start`` (in words). Left out are the texts of ``copies`` (see ``later_copies``), whose
     windows all do, and windows whose anchor (see ``window_anchors``) occurs once, of which none does. The others
-    are leaves of a suffix tree that is as deep as a window. Range partitioning samples the leaves and cuts
-    their order into parts of about equal size: where many leaves have a prefix in common the cut lies deeper,
-    down to the place of a leaf if one passage fills several parts, so each part fits in a task.
+    are sorted by hashes of their words, then by place. Range partitioning samples them and cuts their order
+    into parts of about equal size, also within one passage if it fills several parts, so each part fits in a task.
     """
     anchors = stored(_anchor_table(df, id_col, text_col, window).where(F.col(id_col).isNotNull()))
     repeated = anchors.groupBy("anchor").agg(F.sum(F.col("again") + 1).alias("n")).where("n > 1").select("anchor")
@@ -161,9 +159,9 @@ def repeated_windows(df: DataFrame, copies: DataFrame, window: int = WINDOW, id_
     kinds = [StructField("head", LongType()), StructField("tail", LongType()),
              StructField("id", df.schema[id_col].dataType), StructField("start", LongType())]
     order = ["head", "tail", "id", "start"]
-    tree = (texts.join(of_text, id_col).mapInArrow(_suffixes(id_col, window), StructType(kinds))
+    hashed = (texts.join(of_text, id_col).mapInArrow(_window_hashes(id_col, window), StructType(kinds))
             .repartitionByRange(shuffle_partitions(df.sparkSession), *order).sortWithinPartitions(*order))
-    found = stored(tree.mapInArrow(_deep_nodes, StructType([*kinds, StructField("edge", BooleanType())])))
+    found = stored(hashed.mapInArrow(_equal_windows, StructType([*kinds, StructField("edge", BooleanType())])))
     edges, place = found.where("edge"), F.struct("id", "start")
     first = edges.groupBy("head", "tail").agg(F.min(place).alias("first"))
     late = edges.join(first, ["head", "tail"]).where(place != F.col("first"))
