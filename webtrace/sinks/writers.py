@@ -22,15 +22,6 @@ def write_lines(lines: DataFrame, path: str, column: str = "line", mode: str = "
     w.text(path)
 
 
-def write_splits(rows: DataFrame, out_dir: str, line_col: str = "line", split_col: str = "split") -> None:
-    """One folder per non-empty split (``split=train``, ``split=validation``...) of JSON lines.
-
-    A split without rows writes nothing, so only non-empty split files appear.
-    """
-    (rows.select(F.col(split_col).alias("split"), F.col(line_col).alias("value"))
-     .write.mode("errorifexists").partitionBy("split").text(out_dir))
-
-
 def write_stats(stats_json: DataFrame, path: str) -> None:
     """The statistics document as one JSON line; an empty frame (no records) writes nothing."""
     if stats_json.isEmpty():

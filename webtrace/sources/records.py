@@ -252,10 +252,6 @@ def read_step_records(files: DataFrame) -> DataFrame:
     return valid_records(step_record_files(files).withColumnRenamed("element", "element"))
 
 
-def empty_records(spark) -> DataFrame:
-    return spark.createDataFrame([], RECORD_SCHEMA)
-
-
 def load_report(record_elements: DataFrame | None, step_records: DataFrame | None) -> DataFrame:
     """Counts of loaded and skipped inputs per (source, reason)."""
     parts = []
