@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from webtrace.operators.ordering import ordered_scan
 from webtrace.operators.split import split_exact, split_two_way
+from webtrace.operators.steps import running_history
 
 
 def test_ordered_scan_hot_group_spans_partitions(spark):
@@ -92,3 +93,15 @@ def test_id_split_depends_on_seed(spark):
     a = {r.position: r.split for r in split_exact(df, 0.5, 0.25, 0.25, seed=1, id_cols=["path", "position"]).collect()}
     b = {r.position: r.split for r in split_exact(df, 0.5, 0.25, 0.25, seed=2, id_cols=["path", "position"]).collect()}
     assert a != b
+
+
+def test_history_of_a_session_in_blocks(spark):
+    """Made-up steps: blocks of any size give the same rows, with missing action types and times."""
+    kinds = ["click", None, "Click", "type", "click", "scroll", "click"]
+    rows = [("long", f"{i:02d}", None if i == 6 else f"2025-01-01T08:{i:02d}:00Z", "", kind) for i, kind in enumerate(kinds)]
+    rows.append(("short", "00", "2025-01-01T08:00:00Z", "", "type"))
+    df = spark.createDataFrame(rows, "session_id string, step_id string, ts string, landed_at string, action_type string")
+    expected = [("long", n, n, sum((k or "").lower() == "click" for k in kinds[:n]), kinds[:n]) for n in range(1, 8)]
+    expected.append(("short", 1, 1, 0, ["type"]))
+    for block in (1, 3, 7, 1000):
+        assert sorted(map(tuple, running_history(df, block).collect()), key=lambda r: r[:2]) == expected

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webtrace.functions.binary import has_image_signature, is_gzip
@@ -229,22 +229,8 @@ def first_n_steps(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
 
 
 def session_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running step count, click count and action history per session.
-
-    The history column grows with the session, so its output is quadratic in a session's length;
-    sessions are bounded by the agent's step limit, which keeps the per-session window small.
-    """
-    d = _ordered_keys(spark, data_dir).withColumn("_ts", iso_to_timestamp(F.col("ts")))
-    ordered = Window.partitionBy("session_id").orderBy(
-        F.col("_ts").asc_nulls_last(), F.col("step_id"), F.col("landed_at"))
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return d.select(
-        "session_id", F.row_number().over(ordered).cast("int").alias("step_no"),
-        F.count(F.lit(1)).over(running).cast("bigint").alias("steps_so_far"),
-        F.count_if(F.lower(F.col("action_type")) == "click").over(running).cast("bigint").alias("clicks_so_far"),
-        # Wrapped in a struct so a missing action type stays in the history as null.
-        F.transform(F.collect_list(F.struct(F.col("action_type").alias("t"))).over(running),
-                    lambda x: x["t"]).alias("actions_so_far"))
+    """Running step count, click count and action history per session."""
+    return steps.running_history(_ordered_keys(spark, data_dir))
 
 
 # --- artifact store ---

@@ -3,9 +3,8 @@
 The stateless operators (validation, filters, formatting) are the same functions as in batch. Each
 stream here runs with ``trigger(availableNow=True)`` when called as a job: it processes everything
 that has arrived, checkpoints its progress, and stops; calling it again with the same checkpoint
-resumes where it stopped. Sinks commit one attempt folder per micro-batch id and readers take one
-committed attempt per batch, so a replayed batch is neither duplicated nor lost (exactly-once
-results) and nothing is ever overwritten or deleted.
+resumes where it stopped. Appended rows go to Spark's Parquet sink, which writes each micro-batch once.
+Where a micro-batch replaces earlier results, ``webtrace.sinks.batches`` keeps one result per batch.
 """
 
 from webtrace.streaming.jobs import (

@@ -14,7 +14,7 @@ from webtrace.functions.urls import domain
 from webtrace.operators import pages
 from webtrace.operators.ordering import ordered_scan
 from webtrace.operators.updates import current_steps
-from webtrace.session import scratch_path
+from webtrace.session import scratch_path, sql_settings
 from webtrace.sinks.batches import latest_batch, read_batch, read_batches, write_batch
 from webtrace.sources import artifacts, records, tables
 
@@ -33,30 +33,48 @@ def listing_stream(spark: SparkSession, data_dir: str, table: str, max_files_per
     return reader.parquet(os.path.join(data_dir, f"{table}{{,-*}}.parquet"))
 
 
-def _run(stream_writer, checkpoint: str) -> None:
-    q = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+# Grouping state lives on the executors' disks, so it may outgrow their memory.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def _run(spark: SparkSession, stream_writer, checkpoint: str) -> None:
+    with sql_settings(spark, STATE_SETTINGS):
+        q = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
 
 
 # --- stream_records: stateless ingestion with a quarantine side output ---
 
-def ingest_step_records(stream: DataFrame, output: str, quarantine: str, checkpoint: str) -> None:
-    """Validate arriving action.json files and append clean records; rejected files go to the
-    quarantine folder. Outputs are committed per micro-batch (``webtrace.sinks.batches``), so a
-    replay after a failure neither repeats nor loses a batch."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        checked = records.step_record_files(batch.where(F.col("path").endswith("/action.json")))
-        checked = checked.persist()
-        good = checked.where(F.col("valid")).select(
-            "path", records.record_struct(F.col("element")).alias("r")).select(
-            "path", F.col("r.step_id").alias("step_id"), F.col("r.session_id").alias("session_id"),
-            F.col("r.url").alias("url"), F.col("r.ts").alias("ts"), F.col("r.action.type").alias("action_type"))
-        write_batch(good, output, batch_id)
-        write_batch(checked.where(~F.col("valid")).select("path", "session_dir", "step_dir", "step_id", "reason"),
-                    quarantine, batch_id)
-        checked.unpersist()
+INGESTED_ROW = ("path string, session_dir string, step_dir string, step_id string, session_id string, url string, ts bigint, "
+                "action_type string, reason string, valid boolean")
+
+
+def ingest_step_records(stream: DataFrame, output: str, checkpoint: str) -> None:
+    """Validate arriving action.json files and append one row for each to ``output``.
+
+    Clean records go to the folder ``valid=true``, rejected files with their reason to ``valid=false``.
+    """
+    checked = records.step_record_files(stream)
+    record = F.when(F.col("valid"), records.record_struct(F.col("element")))
+    rows = checked.withColumn("r", record).select(
+        "path", "session_dir", "step_dir", "step_id", "r.session_id", "r.url", "r.ts",
+        F.col("r.action.type").alias("action_type"), "reason", "valid")
+    _run(stream.sparkSession, rows.writeStream.format("parquet").partitionBy("valid").option("path", output), checkpoint)
+
 
-    _run(stream.writeStream.foreachBatch(write), checkpoint)
+def ingested_records(spark: SparkSession, output: str) -> DataFrame:
+    """The clean records that ``ingest_step_records`` has written."""
+    return spark.read.schema(INGESTED_ROW).parquet(output).where("valid").select(
+        "path", "step_id", "session_id", "url", "ts", "action_type")
+
+
+def rejected_files(spark: SparkSession, output: str) -> DataFrame:
+    """The files that ``ingest_step_records`` has rejected, each with its reason."""
+    return spark.read.schema(INGESTED_ROW).parquet(output).where("NOT valid").select(
+        "path", "session_dir", "step_dir", "step_id", "reason")
 
 
 # Shape of a binary-file listing (``spark.read.format("binaryFile")``).
@@ -79,10 +97,9 @@ def stream_store_records(spark: SparkSession, store_root: str, work_dir: str | N
     clean record table (same columns as ``stream_records``). Calling it again with the same
     ``work_dir`` picks up only the files that arrived since."""
     work = work_dir or scratch_path(spark, "stream-store-records")
-    out, quarantine = os.path.join(work, "records"), os.path.join(work, "quarantine")
-    ingest_step_records(store_stream(spark, store_root, max_files_per_trigger), out, quarantine,
-                        os.path.join(work, "checkpoint"))
-    return read_batches(spark, out, RECORD_ROW).drop("batch")
+    out = os.path.join(work, "records")
+    ingest_step_records(store_stream(spark, store_root, max_files_per_trigger), out, os.path.join(work, "checkpoint"))
+    return ingested_records(spark, out)
 
 
 def stream_records(spark: SparkSession, data_dir: str, work_dir: str | None = None,
@@ -90,14 +107,11 @@ def stream_records(spark: SparkSession, data_dir: str, work_dir: str | None = No
     """Run the ingestion stream over the store listing and return the clean record table."""
     work = work_dir or scratch_path(spark, "stream-records")
     stream = listing_stream(spark, data_dir, tables.STEP_FILES, max_files_per_trigger)
-    out, quarantine = os.path.join(work, "records"), os.path.join(work, "quarantine")
-    ingest_step_records(stream, out, quarantine, os.path.join(work, "checkpoint"))
-    return read_batches(spark, out, RECORD_ROW).drop("batch")
+    out = os.path.join(work, "records")
+    ingest_step_records(stream, out, os.path.join(work, "checkpoint"))
+    return ingested_records(spark, out)
 
 
-RECORD_ROW = StructType([StructField("path", StringType()), StructField("step_id", StringType()),
-                         StructField("session_id", StringType()), StructField("url", StringType()),
-                         StructField("ts", LongType()), StructField("action_type", StringType())])
 STAT_ROW = StructType([StructField("metric", StringType()), StructField("key", StringType()),
                        StructField("value", LongType())])
 
@@ -119,7 +133,7 @@ def stream_stats(spark: SparkSession, data_dir: str, work_dir: str | None = None
     """Statistics kept up to date over the step log stream (exact repeats counted once).
 
     Parts may arrive in any order and any time after each other. To know repeats whenever they come, the
-    state keeps a digest of every distinct row, 32 bytes each.
+    state keeps a digest of every distinct row, 32 bytes each, on the executors' disks.
     """
     work = work_dir or scratch_path(spark, "stream-stats")
     out = os.path.join(work, "stats")
@@ -130,7 +144,7 @@ def stream_stats(spark: SparkSession, data_dir: str, work_dir: str | None = None
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select("metric", "key", F.col("value").cast("bigint")), out, batch_id)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(write), os.path.join(work, "checkpoint"))
+    _run(spark, counts.writeStream.outputMode("complete").foreachBatch(write), os.path.join(work, "checkpoint"))
     last = latest_batch(spark, out)
     if last is None:
         return spark.createDataFrame([], STAT_ROW)
@@ -140,27 +154,45 @@ def stream_stats(spark: SparkSession, data_dir: str, work_dir: str | None = None
 
 # --- stream_traces: per-session traces by event time with a session gap ---
 
+# Later than every step: its arrival moves the watermark past all open sessions.
+END_OF_STREAM = "9999-01-01 00:00:00"
+
+
 def stream_traces(spark: SparkSession, data_dir: str, work_dir: str | None = None, gap: str = "30 minutes",
-                  lateness: str = "2 hours", max_files_per_trigger: int | None = None) -> DataFrame:
+                  lateness: str = "2 hours", max_files_per_trigger: int | None = None,
+                  finish: bool | None = None) -> DataFrame:
     """Group streamed steps into session traces by event time; a trace closes after ``gap`` without
-    steps and is emitted once the watermark passes it. Rows later than ``lateness`` are dropped, as
-    are rows whose time cannot be parsed."""
+    steps and is written once the watermark passes it. Exact repeats of a step count once. Rows later
+    than ``lateness`` are dropped, as are rows whose time cannot be parsed.
+
+    ``finish`` ends the stream: sessions that are still open close too, and steps of later runs with the
+    same ``work_dir`` are late. Without it they stay open for the next run. By default a stream is finished
+    if it has no ``work_dir`` to go on from.
+    """
+    finish = work_dir is None if finish is None else finish
     work = work_dir or scratch_path(spark, "stream-traces")
-    out = os.path.join(work, "traces")
-    steps = listing_stream(spark, data_dir, tables.STEP_LOG, max_files_per_trigger)
-    timed = steps.withColumn("event_time", iso_to_timestamp(F.col("ts"))).where(F.col("event_time").isNotNull())
+    out, ends = os.path.join(work, "traces"), os.path.join(work, "ends")
+    end = spark.range(1).select(F.lit(END_OF_STREAM).cast("timestamp").alias("event_time"))
+    end.limit(0).write.mode("ignore").parquet(ends)
+    timed = listing_stream(spark, data_dir, tables.STEP_LOG, max_files_per_trigger).select(
+        "session_id", iso_to_timestamp(F.col("ts")).alias("event_time"), "step_id", F.col("action.type").alias("action_type"),
+        "url").where(F.col("event_time").isNotNull())
+    timed = timed.unionByName(spark.readStream.schema(end.schema).parquet(ends), allowMissingColumns=True)
     traces = (timed.withWatermark("event_time", lateness)
               .groupBy("session_id", F.session_window("event_time", gap).alias("w"))
-              .agg(F.count(F.lit(1)).alias("steps"),
-                   F.sort_array(F.collect_list(F.struct("event_time", "step_id", F.col("action.type").alias("action_type"),
-                                                        "url"))).alias("trace")))
-    flat = traces.select("session_id", F.col("w.start").alias("start"), F.col("w.end").alias("end"), "steps", "trace")
+              .agg(F.sort_array(F.collect_set(F.struct("event_time", "step_id", "action_type", "url"))).alias("trace")))
+    flat = traces.select("session_id", F.col("w.start").alias("start"), F.col("w.end").alias("end"),
+                         F.size("trace").cast("bigint").alias("steps"), "trace")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
+    def run() -> None:
+        _run(spark, flat.writeStream.format("parquet").option("path", out), os.path.join(work, "checkpoint"))
 
-    _run(flat.writeStream.outputMode("append").foreachBatch(write), os.path.join(work, "checkpoint"))
-    return read_batches(spark, out, flat.schema).drop("batch")
+    run()
+    if finish:
+        # Only now, as the watermark must not pass steps that have yet to be read.
+        end.write.mode("append").parquet(ends)
+        run()
+    return spark.read.schema(flat.schema).parquet(out)
 
 
 # --- stream_noop_filter: per-session state kept across restarts ---
@@ -210,7 +242,7 @@ def stream_noop_filter(spark: SparkSession, data_dir: str, work_dir: str | None
         write_batch(arrived, state_root, batch_id, partition_by=["bucket"])
         write_batch(decided, kept_root, batch_id)
 
-    _run(keyed.writeStream.foreachBatch(write), os.path.join(work, "checkpoint"))
+    _run(spark, keyed.writeStream.foreachBatch(write), os.path.join(work, "checkpoint"))
     kept = read_batches(spark, kept_root, kept_row)
     latest = kept.groupBy("session_id").agg(F.max("batch").alias("batch"))
     return kept.join(latest, ["session_id", "batch"], "left_semi").select("session_id", "step_id").distinct()
