@@ -56,3 +56,11 @@ def test_rows_are_judged_by_their_own_texts(spark):
     kept = contamination.drop_leaks(documents(spark, rows).withColumnRenamed("shard", "_row"), items)
     assert "_row" in kept.columns
     assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=repr) == sorted((r[:2] for r in rows if ITEM not in (r[1] or "")), key=repr)
+
+
+def test_short_items_are_found_as_whole_lines(spark):
+    rows = [(1, "Quiz\n 1. Who wrote it?\nnobody", "a"), (2, "nobody knows who wrote it, or 1 reason why", "a"), (3, "1 WHO WROTE IT", "a"),
+            (4, "", "a"), (5, None, "a"), (6, "\n\n?!\n", "a")]
+    items = spark.createDataFrame([(1, "1: who wrote it"), (1, "1: who wrote it"), (2, "?"), (3, ""), (4, None)], "item_id long, text string")
+    found = contamination.find_leaks(documents(spark, rows), items).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 1.0), (3, 1, 1.0)]

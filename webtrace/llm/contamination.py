@@ -58,6 +58,19 @@ def has_mark(word: Column, marks: str) -> Column:
     return F.substring(word, 1, 1).isin(*marks)
 
 
+def short_items_in_lines(df: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, item_id_col: str,
+                         item_text_col: str) -> DataFrame:
+    """``id`` and ``item`` where an item shorter than a window is a whole line of a text, but for case and punctuation."""
+    def words(text: Column) -> Column:
+        return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+
+    items = benchmark.select(F.col(item_id_col).alias("item"), words(F.col(item_text_col)).alias("words")).where(
+        F.size("words").between(1, WINDOW - 1)).select("item", F.array_join("words", " ").alias("line")).distinct()
+    lines = df.select(F.col(id_col).alias("id"), F.explode(F.split(text_col, "\n")).alias("line")).select(
+        "id", F.array_join(words(F.col("line")), " ").alias("line"))
+    return lines.join(items, "line").select("id", "item").distinct()
+
+
 def find_leaks(df: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE, id_col: str = "doc_id",
                text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text",
                most_broadcast: int = MOST_BROADCAST) -> DataFrame:
@@ -70,8 +83,9 @@ def find_leaks(df: DataFrame, benchmark: DataFrame, least_share: float = LEAST_S
     ``least_share`` of its different windows.
 
     The items' windows are sent to all executors if they are at most ``most_broadcast``, else joined by a shuffle.
-    Windows that are all placeholders do not count. Null and empty texts and items of fewer than five words
-    hold and match nothing; repeated rows count once.
+    Windows that are all placeholders do not count. Items of fewer than five words, which occur by chance inside
+    sentences, are held where they are a whole line. Null and empty texts and items hold and match nothing;
+    repeated rows count once.
     """
     def literal(placeholders: str) -> Column:
         return F.exists("words", lambda w: ~has_mark(w, placeholders))
@@ -97,8 +111,9 @@ def find_leaks(df: DataFrame, benchmark: DataFrame, least_share: float = LEAST_S
     consistent = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["of_item"])))
     held = offsets.where(consistent).groupBy("id", "item").agg(
         F.size(F.array_distinct(F.flatten(F.collect_set("found")))).alias("found"))
-    return (held.join(sizes, "item").withColumn("share", F.col("found") / F.col("windows")).where(F.col("share") >= least_share)
-            .select(F.col("id").alias(id_col), F.col("item").alias(item_id_col), "share"))
+    long = held.join(sizes, "item").select("id", "item", (F.col("found") / F.col("windows")).alias("share")).where(F.col("share") >= least_share)
+    short = short_items_in_lines(df, benchmark, id_col, text_col, item_id_col, item_text_col).withColumn("share", F.lit(1.0))
+    return long.unionByName(short).select(F.col("id").alias(id_col), F.col("item").alias(item_id_col), "share")
 
 
 def drop_leaks(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
