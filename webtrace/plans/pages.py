@@ -93,9 +93,11 @@ def gzip_html(spark: SparkSession, data_dir: str, level: int = 9) -> DataFrame:
     return pages.gzip_report(pg, "html", level).select("session_id", "step_id", "gz", "raw_bytes", "gz_bytes")
 
 
-def minify_html(spark: SparkSession, data_dir: str, keep_comments: bool = False) -> DataFrame:
+def minify_html(spark: SparkSession, data_dir: str, keep_comments: bool = False, minify_css: bool = True,
+                minify_js: bool = True) -> DataFrame:
+    """Each step's page without comments and spare white space, scripts and style sheets included, and the bytes saved."""
     pg = common.html_by_step(spark, data_dir).where(F.col("html").isNotNull())
-    return pages.minify_report(pg, "html", keep_comments=keep_comments).select(
+    return pages.minify_report(pg, "html", keep_comments=keep_comments, minify_css=minify_css, minify_js=minify_js).select(
         "session_id", "step_id", F.col("minified").alias("html"), "raw_bytes", "min_bytes", "saved_bytes")
 
 
