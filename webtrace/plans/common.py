@@ -66,15 +66,23 @@ def valid_file_records(spark: SparkSession, data_dir: str, keep: tuple[str, ...]
     return records.read_record_files(record_files(spark, data_dir))
 
 
-def step_records_with_html(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Valid records of the store's action.json files with the HTML stored beside each one.
+def step_records(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Valid records of the store's action.json files, each with the session and step folder it lies in.
 
     ``keep=("path",)`` adds the path of each record's file.
     """
-    files = step_files(spark, data_dir)
-    recs = records.step_record_files(files).where(F.col("valid"))
-    recs = recs.select(*keep, "session_dir", "step_dir", records.record_struct(F.col("element")).alias("r")) \
+    recs = records.step_record_files(step_files(spark, data_dir)).where(F.col("valid"))
+    return recs.select(*keep, "session_dir", "step_dir", records.record_struct(F.col("element")).alias("r")) \
         .select(*keep, "session_dir", "step_dir", "r.*")
-    html = artifacts.step_html(files).withColumnRenamed("session_id", "session_dir") \
+
+
+def with_html(recs: DataFrame, data_dir: str) -> DataFrame:
+    """``step_records`` with the HTML stored beside each one."""
+    html = html_by_step(recs.sparkSession, data_dir).withColumnRenamed("session_id", "session_dir") \
         .withColumnRenamed("step_id", "step_dir")
     return recs.join(html, ["session_dir", "step_dir"], "left")
+
+
+def step_records_with_html(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Valid records of the store's action.json files with the HTML stored beside each one."""
+    return with_html(step_records(spark, data_dir, keep), data_dir)

@@ -130,12 +130,14 @@ def write_multimodal(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def format_prompt_completion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prompt/completion rows; the task prompt comes from a left join with the task catalogue."""
-    recs = common.step_records_with_html(spark, data_dir)
+    """Prompt/completion rows; the task prompt comes from a left join with the task catalogue.
+
+    Few tasks have most steps. So prompts join the records first, which are small, and pages come by step.
+    """
     tasks = common.agent_tasks(spark, data_dir).select(
         F.col("task_id").alias("stagehand_task_id"), F.col("prompt").alias("task_prompt"))
-    joined = recs.join(tasks, "stagehand_task_id", "left")
-    return fmt.format_prompt_completion(joined, "html", "task_prompt")
+    recs = common.step_records(spark, data_dir).join(tasks, "stagehand_task_id", "left")
+    return fmt.format_prompt_completion(common.with_html(recs, data_dir), "html", "task_prompt")
 
 
 # --- statistics ---
