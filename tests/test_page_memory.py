@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from webtrace.functions import binary
+from webtrace.operators import pages
 from webtrace.sources.artifacts import html_text
 
 
@@ -21,3 +22,11 @@ def test_pieces_keep_rows_together(spark):
     rows = spark.createDataFrame([(i, bytearray(c)) for i, c in enumerate(content)], "i int, c binary").coalesce(1)
     got = rows.select("i", F.octet_length(binary.gunzip("c"))).collect()
     assert sorted(map(tuple, got)) == [(0, binary.PIECE), (1, 1), (2, binary.PIECE + 1), (3, 2)]
+
+
+def test_filter_on_pages_decompresses_once(spark):
+    files = spark.createDataFrame([("a.gz", bytearray(gzip.compress(b"<p>a  b</p>")))], "name string, content binary")
+    html = files.select(html_text("name", "content").alias("html")).where("html IS NOT NULL")
+    out = pages.minify_report(html)
+    assert out._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert out.first()["minified"] == "<p>a b</p>"
