@@ -30,3 +30,11 @@ def test_filter_on_pages_decompresses_once(spark):
     out = pages.minify_report(html)
     assert out._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
     assert out.first()["minified"] == "<p>a b</p>"
+
+
+def test_capping_makes_no_array_of_tokens(spark):
+    texts = spark.createDataFrame([("　a \t b c\n",), (" \n",), (None,), ("a",)], "t string")
+    capped, n = pages.cap_tokens("t", 2)
+    out = texts.select(capped, n)
+    assert "regexp_extract_all" not in out._jdf.queryExecution().toString()
+    assert [tuple(r) for r in out.collect()] == [("a b", 3), ("", 0), (None, None), ("a", 1)]
