@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from webtrace.functions import binary
-from webtrace.operators import pages
+from webtrace.operators import dom, pages
 from webtrace.sources.artifacts import html_text
 
 
@@ -32,6 +32,13 @@ def test_filter_on_pages_decompresses_once(spark):
     assert out.first()["minified"] == "<p>a b</p>"
 
 
+def test_nodes_come_in_pieces(monkeypatch):
+    monkeypatch.setattr(dom, "MOST_NODES", 4)
+    batch = pa.RecordBatch.from_pydict({"s": ["s"] * 3, "t": ["1", "2", "3"], "html": ["<p>a</p>", "<p>b</p>", "<p>c</p>"]})
+    found = [piece.column(1).to_pylist() for piece in dom.node_rows(iter([batch]))]
+    assert found == [["1", "1", "2", "2"], ["3", "3"]]
+
+
 def test_capping_makes_no_array_of_tokens(spark):
     texts = spark.createDataFrame([("　a \t b c\n",), (" \n",), (None,), ("a",)], "t string")
     capped, n = pages.cap_tokens("t", 2)
